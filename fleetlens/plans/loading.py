@@ -27,6 +27,8 @@ from fleetlens.sources.tables import (
     cluster_by_device_time,
     cluster_by_status_time,
     cluster_by_time,
+    read_devices,
+    read_readings,
     read_stored_readings,
     read_table,
     scan_time_range,
@@ -164,3 +166,13 @@ def _layout_job(writer, name: str):
 cluster_by_device_time_from_tables = _layout_job(cluster_by_device_time, "cluster-by-device-time")
 cluster_by_time_from_tables = _layout_job(cluster_by_time, "cluster-by-time")
 cluster_by_status_time_from_tables = _layout_job(cluster_by_status_time, "cluster-by-status-time")
+
+
+def read_device_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored device files read with the declared registry schema."""
+    return read_devices(spark, TableSet(spark, tables_dir).path("device_registry"))
+
+
+def read_readings_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored reading files read with the declared readings schema."""
+    return read_readings(spark, TableSet(spark, tables_dir).path("telemetry_readings"))
