@@ -130,6 +130,11 @@ def bounded_running_sum(
     hi_v = _INF if hi is None else float(hi)
     d = F.when(delta.isNull() | F.isnan(delta), F.lit(0.0)).otherwise(delta.cast("double"))
     work = df.withColumn("_delta", d)
+    # Pandas takes NaN for a missing value, so NaN would come back from the
+    # Python step as NULL; a flag per floating column restores it afterwards.
+    floating = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    for c in floating:
+        work = work.withColumn(f"_nan_{c}", F.isnan(c))
     ranged = work.repartitionByRange(*[F.col(c) for c in [key, *order]]).sortWithinPartitions(key, *order)
 
     scan_schema = T.StructType(
@@ -152,7 +157,10 @@ def bounded_running_sum(
 
     joined = scanned.join(starts, [key, "_seg"], "inner")
     level = F.least(F.greatest(F.col("_start") + F.col("_a"), F.col("_b")), F.col("_c"))
-    return joined.withColumn(out_col, level).drop("_delta", "_a", "_b", "_c", "_seg", "_pos", "_start")
+    for c in floating:
+        joined = joined.withColumn(c, F.when(F.col(f"_nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c)))
+    helpers = ["_delta", "_a", "_b", "_c", "_seg", "_pos", "_start"] + [f"_nan_{c}" for c in floating]
+    return joined.withColumn(out_col, level).drop(*helpers)
 
 
 def clamped_load_level(readings: DataFrame, threshold: float = 50.0, scale: float = 10.0) -> DataFrame:

@@ -2,8 +2,10 @@
 
 All four sections are computed at one shared report instant. The summary, the
 hottest devices and the error rates all derive from the same per-device totals
-of the last 24 hours, so the readings are scanned and shuffled once for the
-three (Spark reuses the identical exchange across the union).
+of the last 24 hours. Each section needs different columns of those totals, so
+left to itself the optimizer would prune them differently and scan the
+readings three times; the totals (one row per device) are therefore
+checkpointed once and the three sections read the stored copy.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from fleetlens.plans.reports import (
     watchlist_names,
 )
 from fleetlens.sources.inputs import TableSet
+from fleetlens.workspace import cut_lineage
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -65,7 +68,7 @@ def fleet_report_tables(
     ``rollup`` is the hourly rollup the watchlist section reads; when omitted it
     is built from the readings of the hours the section needs.
     """
-    totals = named_totals(readings, devices, as_of, DAY, "device_name", "location")
+    totals = cut_lineage(named_totals(readings, devices, as_of, DAY, "device_name", "location"))
     if rollup is None:
         rollup = recent_rollup(readings, lookback_cutoff(as_of, WATCHLIST_LOOKBACK))
     return {
@@ -123,7 +126,7 @@ def report_after_load_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     from fleetlens.plans.loading import LoadPaths, import_readings, ingest_batches
     from fleetlens.plans.rollups import refresh_touched_hours, store_rollup
     from fleetlens.schemas import READING_COLUMNS
-    from fleetlens.sources.tables import read_readings
+    from fleetlens.sources.tables import read_stored_readings
     from fleetlens.workspace import new_work_dir
 
     t = TableSet(spark, tables_dir)
@@ -131,7 +134,7 @@ def report_after_load_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     paths = LoadPaths.under(work)
     import_readings(t.readings(), paths.readings)
     checked = ingest_batches(t.arrivals(), t.devices(), paths)
-    readings = read_readings(spark, paths.readings)
+    readings = read_stored_readings(spark, paths.readings)
 
     rollup_path = f"{work}/rollup"
     store_rollup(t.rollup_snapshot(), rollup_path)

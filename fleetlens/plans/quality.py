@@ -72,9 +72,9 @@ def out_of_range_readings_from_tables(spark: SparkSession, tables_dir: str) -> D
 OUT_OF_RANGE_READINGS_SQL = """
 WITH p AS (
   SELECT *, list_filter([
-           CASE WHEN isnan(cpu_usage) OR cpu_usage < 0 OR cpu_usage > 100 THEN 'cpu_usage' END,
-           CASE WHEN isnan(memory_usage) OR memory_usage < 64 THEN 'memory_usage' END,
-           CASE WHEN isnan(temperature) OR temperature < 10 THEN 'temperature' END], x -> x IS NOT NULL) AS problems
+           CASE WHEN (lower(CAST(cpu_usage AS VARCHAR)) = 'nan') OR cpu_usage < 0 OR cpu_usage > 100 THEN 'cpu_usage' END,
+           CASE WHEN (lower(CAST(memory_usage AS VARCHAR)) = 'nan') OR memory_usage < 64 THEN 'memory_usage' END,
+           CASE WHEN (lower(CAST(temperature AS VARCHAR)) = 'nan') OR temperature < 10 THEN 'temperature' END], lambda x: x IS NOT NULL) AS problems
   FROM telemetry_readings)
 SELECT * FROM p WHERE len(problems) > 0
 """
@@ -86,10 +86,10 @@ def clamp_readings_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
 
 CLAMP_READINGS_SQL = """
 SELECT time, device_id,
-       CASE WHEN isnan(cpu_usage) THEN cpu_usage WHEN cpu_usage < 0 THEN 0.0
+       CASE WHEN (lower(CAST(cpu_usage AS VARCHAR)) = 'nan') THEN cpu_usage WHEN cpu_usage < 0 THEN 0.0
             WHEN cpu_usage > 100 THEN 100.0 ELSE cpu_usage END AS cpu_usage,
-       CASE WHEN isnan(memory_usage) THEN memory_usage WHEN memory_usage < 64 THEN 64.0 ELSE memory_usage END AS memory_usage,
-       CASE WHEN isnan(temperature) THEN temperature WHEN temperature < 10 THEN 10.0 ELSE temperature END AS temperature,
+       CASE WHEN (lower(CAST(memory_usage AS VARCHAR)) = 'nan') THEN memory_usage WHEN memory_usage < 64 THEN 64.0 ELSE memory_usage END AS memory_usage,
+       CASE WHEN (lower(CAST(temperature AS VARCHAR)) = 'nan') THEN temperature WHEN temperature < 10 THEN 10.0 ELSE temperature END AS temperature,
        error_code, status
 FROM telemetry_readings
 """
@@ -154,7 +154,7 @@ WITH v AS (
            CASE WHEN time IS NULL THEN 'time' END, CASE WHEN device_id IS NULL THEN 'device_id' END,
            CASE WHEN cpu_usage IS NULL THEN 'cpu_usage' END, CASE WHEN memory_usage IS NULL THEN 'memory_usage' END,
            CASE WHEN temperature IS NULL THEN 'temperature' END, CASE WHEN status IS NULL THEN 'status' END],
-           x -> x IS NOT NULL) AS violations
+           lambda x: x IS NOT NULL) AS violations
   FROM reading_arrivals)
 SELECT * FROM v WHERE len(violations) > 0
 """

@@ -9,7 +9,8 @@ regroup, so the join never sees raw readings.
 Each ``*_from_tables`` function runs a report over a folder of source tables.
 The ``*_SQL`` constants state the same results in plain SQL over those tables
 (with the default parameters), as an independent statement of what the
-report returns.
+report returns. They test for NaN by its text form, which an engine cannot
+fold away using file statistics that leave NaN out.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import is_error, round_numeric, safe_percent
-from fleetlens.functions.time import lookback_cutoff, time_bucket, to_micros
+from fleetlens.functions.time import lookback_cutoff, time_bucket, to_micros, utc_day
 from fleetlens.operators.aggregates import device_totals, hourly_rollup, regroup_totals
 from fleetlens.operators.filters import (
     readings_for_buckets_since,
@@ -144,7 +145,7 @@ WITH g AS (
   WHERE r.time >= TIMESTAMPTZ '2026-03-01 12:30:00+00'
   GROUP BY d.device_name, d.location)
 SELECT device_name, location,
-       CASE WHEN isnan(peak) THEN peak
+       CASE WHEN (lower(CAST(peak AS VARCHAR)) = 'nan') THEN peak
             ELSE CAST(round(TRY_CAST(printf('%.15g', peak) AS DECIMAL(38,18)), 2) AS DOUBLE) END AS max_temp
 FROM g
 ORDER BY max_temp DESC, device_name, location
@@ -439,9 +440,9 @@ WATCHLIST_HOURLY_CPU_SQL = (
     + """
 , w AS (SELECT DISTINCT device_name FROM watchlists WHERE list_name = 'default')
 SELECT h.bucket, d.device_name,
-       CASE WHEN isnan(h.avg_cpu_usage) THEN h.avg_cpu_usage
+       CASE WHEN (lower(CAST(h.avg_cpu_usage AS VARCHAR)) = 'nan') THEN h.avg_cpu_usage
             ELSE CAST(round(TRY_CAST(printf('%.15g', h.avg_cpu_usage) AS DECIMAL(38,18)), 2) AS DOUBLE) END AS avg_cpu,
-       CASE WHEN isnan(h.max_cpu_usage) THEN h.max_cpu_usage
+       CASE WHEN (lower(CAST(h.max_cpu_usage AS VARCHAR)) = 'nan') THEN h.max_cpu_usage
             ELSE CAST(round(TRY_CAST(printf('%.15g', h.max_cpu_usage) AS DECIMAL(38,18)), 2) AS DOUBLE) END AS max_cpu,
        h.error_count
 FROM h JOIN device_registry d ON h.device_id = d.device_id
@@ -527,8 +528,8 @@ a AS (
          sum(CASE WHEN error_code IS NOT NULL AND error_code <> 0 THEN 1 ELSE 0 END) AS total_errors
   FROM r)
 SELECT CAST(total_devices AS BIGINT) AS total_devices, CAST(total_readings AS BIGINT) AS total_readings,
-       CASE WHEN isnan(c) THEN c ELSE CAST(round(TRY_CAST(printf('%.15g', c) AS DECIMAL(38,18)), 2) AS DOUBLE) END AS avg_cpu,
-       CASE WHEN isnan(t) THEN t ELSE CAST(round(TRY_CAST(printf('%.15g', t) AS DECIMAL(38,18)), 2) AS DOUBLE) END AS avg_temp,
+       CASE WHEN (lower(CAST(c AS VARCHAR)) = 'nan') THEN c ELSE CAST(round(TRY_CAST(printf('%.15g', c) AS DECIMAL(38,18)), 2) AS DOUBLE) END AS avg_cpu,
+       CASE WHEN (lower(CAST(t AS VARCHAR)) = 'nan') THEN t ELSE CAST(round(TRY_CAST(printf('%.15g', t) AS DECIMAL(38,18)), 2) AS DOUBLE) END AS avg_temp,
        CAST(total_errors AS BIGINT) AS total_errors
 FROM a
 """
@@ -569,8 +570,8 @@ WITH g AS (
   WHERE r.time >= TIMESTAMPTZ '2026-03-01 12:30:00+00'
   GROUP BY d.location)
 SELECT location, CAST(devices AS BIGINT) AS devices, CAST(readings AS BIGINT) AS readings,
-       CASE WHEN isnan(c) THEN c ELSE CAST(round(TRY_CAST(printf('%.15g', c) AS DECIMAL(38,18)), 2) AS DOUBLE) END AS avg_cpu,
-       CASE WHEN isnan(t) THEN t ELSE CAST(round(TRY_CAST(printf('%.15g', t) AS DECIMAL(38,18)), 2) AS DOUBLE) END AS avg_temp,
+       CASE WHEN (lower(CAST(c AS VARCHAR)) = 'nan') THEN c ELSE CAST(round(TRY_CAST(printf('%.15g', c) AS DECIMAL(38,18)), 2) AS DOUBLE) END AS avg_cpu,
+       CASE WHEN (lower(CAST(t AS VARCHAR)) = 'nan') THEN t ELSE CAST(round(TRY_CAST(printf('%.15g', t) AS DECIMAL(38,18)), 2) AS DOUBLE) END AS avg_temp,
        CAST(errors AS BIGINT) AS errors,
        ((20000 * errors + readings) // (2 * nullif(readings, 0))) / 100 AS error_rate_pct
 FROM g
@@ -793,10 +794,15 @@ def device_latest_reading(readings: DataFrame, devices: DataFrame, as_of: dateti
     The latest time per device is a grouped maximum (partial aggregation, so a
     hot device costs nothing extra); the readings at that time are then found by
     an equi-join on ``(device_id, time)``, which spreads even a hot device's rows
-    across tasks, instead of a window over each device's whole history.
+    across tasks, instead of a window over each device's whole history. On the
+    day-partitioned table only the days holding some device's latest reading
+    (a handful of dates) are read for the second pass.
     """
     upto = readings.where(F.col("time") <= F.timestamp_micros(F.lit(to_micros(as_of))))
     latest = upto.groupBy("device_id").agg(F.max("time").alias("time"))
+    if "day" in readings.columns:
+        days = [r[0] for r in latest.select(utc_day("time").alias("d")).distinct().collect()]
+        upto = upto.where(F.col("day").isin(days))
     rows = upto.join(latest, ["device_id", "time"], "left_semi").select(*READING_COLUMNS).distinct()
     return join_devices(rows, devices, "device_name", "location").select(
         *READING_COLUMNS, "device_name", "location"

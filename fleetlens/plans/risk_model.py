@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.time import MICROS_PER_HOUR, instant, utc_day
+from fleetlens.functions.time import MICROS_PER_HOUR, from_micros, instant, utc_day
 from fleetlens.operators.aggregates import hourly_rollup
 from fleetlens.sources.inputs import TableSet
 
@@ -110,8 +110,10 @@ def train_and_score(labelled: DataFrame, holdout_from) -> DataFrame:
 def error_risk_model(readings: DataFrame, holdout_fraction: float = 0.25) -> DataFrame:
     """Score every observed device-hour for an error in the next hour; the latest hours are held out."""
     rollup = hourly_rollup(readings)
-    span = rollup.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi")).first()
-    lo, hi = span["lo"], span["hi"]
+    span = rollup.agg(
+        F.unix_micros(F.min("bucket")).alias("lo"), F.unix_micros(F.max("bucket")).alias("hi")
+    ).first()
+    lo, hi = from_micros(span["lo"]), from_micros(span["hi"])
     labelled = labelled_hours(rollup, hi)
     split = lo + timedelta(seconds=(hi - lo).total_seconds() * (1 - holdout_fraction))
     return train_and_score(labelled, instant(split))

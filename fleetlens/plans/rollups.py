@@ -262,11 +262,13 @@ def stale_rollup_buckets(readings: DataFrame, rollup: DataFrame) -> DataFrame:
     rollup has it) and ``changed`` (counts differ or a measure differs by more
     than 1e-9 relative; two NaNs agree).
     """
-    span = rollup.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi")).first()
+    span = rollup.agg(
+        F.unix_micros(F.min("bucket")).alias("lo"), F.unix_micros(F.max("bucket")).alias("hi")
+    ).first()
     if span is None or span["lo"] is None:
         return rollup.sparkSession.createDataFrame([], "bucket timestamp, device_id bigint, issue string")
-    lo = span["lo"]
-    hi = from_micros(to_micros(span["hi"]) + MICROS_PER_HOUR)
+    lo = from_micros(span["lo"])
+    hi = from_micros(span["hi"] + MICROS_PER_HOUR)
     fresh = hourly_rollup(time_between(readings, lo, hi))
     s = rollup.select(*[F.col(c).alias(f"s_{c}") if c not in ("bucket", "device_id") else F.col(c) for c in ROLLUP_COLUMNS])
     r = fresh.select(*[F.col(c).alias(f"r_{c}") if c not in ("bucket", "device_id") else F.col(c) for c in ROLLUP_COLUMNS])
@@ -343,9 +345,9 @@ def refresh_rollup_late_rows_from_tables(spark: SparkSession, tables_dir: str) -
         valid.select(*schemas.READING_COLUMNS, F.format_string("batch-%d", "batch_id").alias("load_id")),
         readings_path,
     )
-    from fleetlens.sources.tables import read_readings
+    from fleetlens.sources.tables import read_stored_readings
 
-    readings = read_readings(spark, readings_path)
+    readings = read_stored_readings(spark, readings_path)
     rollup_path = _import_rollup(spark, t, work)
     refresh_touched_hours(readings, valid.select(*schemas.READING_COLUMNS), rollup_path, REPORT_AS_OF, work)
     return read_stored_rollup(spark, rollup_path)

@@ -68,7 +68,7 @@ def approx_temperature_quantiles_from_tables(spark: SparkSession, tables_dir: st
 CLAMPED_LOAD_LEVEL_SQL = """
 WITH RECURSIVE o AS (
   SELECT time, device_id, cpu_usage,
-         CASE WHEN isnan(cpu_usage) THEN 0.0 ELSE (cpu_usage - 50) / 10 END AS d,
+         CASE WHEN (lower(CAST(cpu_usage AS VARCHAR)) = 'nan') THEN 0.0 ELSE (cpu_usage - 50) / 10 END AS d,
          row_number() OVER (PARTITION BY device_id ORDER BY time, cpu_usage) AS rn
   FROM telemetry_readings),
 s(time, device_id, cpu_usage, rn, level) AS (
@@ -82,7 +82,7 @@ SELECT time, device_id, cpu_usage, level FROM s
 FLOORED_MEMORY_LEVEL_SQL = """
 WITH RECURSIVE o AS (
   SELECT time, device_id, memory_usage,
-         CASE WHEN isnan(memory_usage) THEN 0.0 ELSE (memory_usage - 2048) / 100 END AS d,
+         CASE WHEN (lower(CAST(memory_usage AS VARCHAR)) = 'nan') THEN 0.0 ELSE (memory_usage - 2048) / 100 END AS d,
          row_number() OVER (PARTITION BY device_id ORDER BY time, memory_usage) AS rn
   FROM telemetry_readings),
 s(time, device_id, memory_usage, rn, level) AS (
