@@ -43,7 +43,8 @@ def trailing_buckets(rollup: DataFrame, as_of: datetime, lookback: timedelta) ->
 
     The hour that straddles the cutoff is dropped whole; there is no upper bound.
     """
-    return rollup.where(F.col("bucket") >= instant(lookback_cutoff(as_of, lookback)))
+    cutoff = lookback_cutoff(as_of, lookback)
+    return _prune_days(rollup, cutoff).where(F.col("bucket") >= instant(cutoff))
 
 
 def readings_for_buckets_since(readings: DataFrame, cutoff: datetime) -> DataFrame:

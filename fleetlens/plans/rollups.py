@@ -46,9 +46,14 @@ from fleetlens.sources.tables import (
 from fleetlens.workspace import new_work_dir, session_conf
 
 
-def read_stored_rollup(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rollup's nine columns; a table not yet written reads as empty."""
-    return read_table(spark, path, schemas.STORED_ROLLUP).select(*ROLLUP_COLUMNS)
+def read_stored_rollup(spark: SparkSession, path: str, with_day: bool = False) -> DataFrame:
+    """The stored rollup's nine columns; a table not yet written reads as empty.
+
+    With ``with_day`` the ``day`` partition column is kept, so that bucket
+    filters (see ``trailing_buckets``) also prune day folders.
+    """
+    df = read_table(spark, path, schemas.STORED_ROLLUP)
+    return df if with_day else df.select(*ROLLUP_COLUMNS)
 
 
 def _with_bucket_day(rollup: DataFrame) -> DataFrame:
