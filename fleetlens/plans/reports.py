@@ -15,16 +15,17 @@ fold away using file statistics that leave NaN out.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import is_error, round_numeric, safe_percent
-from fleetlens.functions.time import lookback_cutoff, time_bucket, to_micros, utc_day
+from fleetlens.functions.time import lookback_cutoff, time_bucket, to_micros, utc_date, utc_day
 from fleetlens.operators.aggregates import device_totals, hourly_rollup, regroup_totals
 from fleetlens.operators.filters import (
     readings_for_buckets_since,
+    time_between,
     trailing_buckets,
     trailing_readings,
 )
@@ -903,3 +904,114 @@ def trailing_rollup_buckets_from_tables(spark: SparkSession, tables_dir: str) ->
 TRAILING_ROLLUP_BUCKETS_SQL = """
 SELECT * FROM rollup_snapshot WHERE bucket >= TIMESTAMPTZ '2026-02-23 12:30:00+00'
 """
+
+
+# ---------------------------------------------------------------------------
+# Uptime and per-site temperature
+# ---------------------------------------------------------------------------
+
+SLOT = timedelta(minutes=5)
+
+
+def device_uptime(
+    readings: DataFrame, devices: DataFrame, as_of: datetime, days: int = 7, slot: timedelta = SLOT
+) -> DataFrame:
+    """Per registered device and UTC day, the share of time slots holding at least one reading.
+
+    The days are the ``days`` whole UTC days before the day of ``as_of``. Slots
+    are counted per ``(device_id, day)`` as distinct slot starts; Spark removes
+    repeated slots inside each scan task first, so a hot device sends at most
+    one row per slot and task to the shuffle. Every registered device gets a row
+    for every day, with 0 slots when it sent nothing (a generated day list per
+    device, not a cross join). ``uptime_pct`` is rounded half up to 2 places.
+    """
+    end_day = datetime.combine(utc_date(as_of), datetime.min.time(), tzinfo=timezone.utc)
+    start_day = end_day - timedelta(days=days)
+    per_day = int(timedelta(days=1) / slot)
+    window = time_between(readings, start_day, end_day)
+    counted = window.groupBy("device_id", utc_day("time").alias("day")).agg(
+        F.count_distinct(time_bucket("time", slot)).alias("reporting_slots")
+    )
+    grid = devices.select(
+        "device_id",
+        "device_name",
+        F.explode(
+            F.sequence(F.lit(start_day.date()), F.lit((end_day - timedelta(days=1)).date()))
+        ).alias("day"),
+    )
+    slots = F.coalesce(F.col("reporting_slots"), F.lit(0)).cast("long")
+    return (
+        grid.join(counted, ["device_id", "day"], "left")
+        .select(
+            "day",
+            "device_id",
+            "device_name",
+            slots.alias("reporting_slots"),
+            safe_percent(slots, F.lit(per_day)).alias("uptime_pct"),
+        )
+        .orderBy("day", "device_id")
+    )
+
+
+def device_uptime_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return device_uptime(t.readings(), t.devices(), REPORT_AS_OF)
+
+
+DEVICE_UPTIME_SQL = """
+WITH s AS (
+  SELECT device_id, CAST(time AT TIME ZONE 'UTC' AS DATE) AS day,
+         count(DISTINCT floor(epoch_us(time) / 300000000)) AS slots
+  FROM telemetry_readings
+  WHERE time >= TIMESTAMPTZ '2026-02-23 00:00:00+00' AND time < TIMESTAMPTZ '2026-03-02 00:00:00+00'
+  GROUP BY 1, 2),
+days AS (
+  SELECT CAST(unnest(generate_series(TIMESTAMP '2026-02-23', TIMESTAMP '2026-03-01', INTERVAL 1 DAY)) AS DATE) AS day),
+g AS (SELECT d.device_id, d.device_name, days.day FROM device_registry d CROSS JOIN days)
+SELECT g.day, g.device_id, g.device_name, CAST(coalesce(s.slots, 0) AS BIGINT) AS reporting_slots,
+       ((20000 * coalesce(s.slots, 0) + 288) // (2 * 288)) / 100 AS uptime_pct
+FROM g LEFT JOIN s ON g.device_id = s.device_id AND g.day = s.day
+ORDER BY g.day, g.device_id
+"""
+
+
+def location_hourly_temperature(
+    rollup: DataFrame, devices: DataFrame, as_of: datetime, lookback: timedelta = WEEK
+) -> DataFrame:
+    """Per site and hour of the trailing window: mean of device mean temperatures, site peak, devices.
+
+    Each device weighs equally, as in the fleet-wide temperature rollup. The
+    rollup rows meet the registry in a many-to-one join on ``device_id``.
+    """
+    sites = devices.select("device_id", "location")
+    return (
+        trailing_buckets(rollup, as_of, lookback)
+        .join(sites, "device_id")
+        .groupBy("location", "bucket")
+        .agg(
+            F.avg("avg_temperature").alias("avg_temp"),
+            F.max("max_temperature").alias("max_temp"),
+            F.count(F.lit(1)).alias("devices"),
+        )
+        .orderBy("location", "bucket")
+    )
+
+
+def location_hourly_temperature_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    h = recent_rollup(t.readings(), lookback_cutoff(REPORT_AS_OF, WEEK))
+    return location_hourly_temperature(h, t.devices(), REPORT_AS_OF)
+
+
+LOCATION_HOURLY_TEMPERATURE_SQL = (
+    "WITH"
+    + _ROLLUP_CTE
+    + """
+SELECT d.location, h.bucket, avg(h.avg_temperature) AS avg_temp, max(h.max_temperature) AS max_temp,
+       CAST(count(*) AS BIGINT) AS devices
+FROM h JOIN device_registry d ON h.device_id = d.device_id
+WHERE h.bucket >= TIMESTAMPTZ '2026-02-23 12:30:00+00'
+GROUP BY d.location, h.bucket
+ORDER BY d.location, h.bucket
+"""
+)

@@ -1,24 +1,26 @@
 """A learned score for the chance that a device reports an error in the next hour.
 
 Features are one device-hour of the hourly rollup: CPU, memory and temperature
-figures, the number of readings and the hour's error share, plus the device's
-error share over the preceding day of its hours. The label says whether the
-device's next hour holds an error reading (an hour without readings holds no
-error). The label comes from an equi-join of the rollup with itself shifted by
-one hour, so no window has to hold a device's history in one task, and Spark
-ML's logistic regression trains with distributed gradient aggregation.
-
-Hours are split by time: the model learns on earlier hours and is scored on
-the later, held-out hours, whose area under the ROC curve measures it honestly.
+figures, the number of readings and the hour's error share, the same device's
+previous hour, its error share over the preceding UTC day and its type from the
+registry. The label says whether the device's next hour holds an error reading
+(an hour without readings holds no error). Previous and next hours come from
+equi-joins of the rollup with itself shifted by one hour, so no window has to
+hold a device's history in one task, and Spark ML's logistic regression trains
+with distributed gradient aggregation.
+
+Hours are split by time: the model learns on the earlier device-hours and is
+scored on the latest quarter, held out, whose area under the ROC curve measures
+it honestly. The split point is an approximate percentile of the hour starts,
+so a few readings with clocks reset to 1970 or running a year ahead cannot
+stretch it over empty years.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,8 @@ FEATURES = [
     "max_temperature",
     "log_samples",
     "error_share",
+    "prev_error_share",
+    "prev_log_samples",
     "day_error_share",
 ]
 
@@ -48,12 +52,15 @@ def _shift_hours(bucket: str, hours: int) -> Column:
     return F.timestamp_micros(F.unix_micros(F.col(bucket)) + F.lit(hours * MICROS_PER_HOUR))
 
 
-def hourly_features(rollup: DataFrame) -> DataFrame:
-    """Per device-hour: cleaned rollup figures, the hour's error share and the trailing day's error share.
+def hourly_features(rollup: DataFrame, devices: DataFrame | None = None) -> DataFrame:
+    """Per device-hour: cleaned rollup figures, the previous hour, the trailing day and the device type.
 
-    The trailing day is gathered with a join on ``(device_id, day of bucket)``
-    to a per-(device, day) total rather than a window, which keeps a busy
-    device's hours spread over many tasks.
+    The previous hour is a join on ``(device_id, bucket)`` with the rollup
+    shifted one hour later; the trailing day is a join on ``(device_id, day)``
+    to a per-(device, day) total. Neither is a window, which keeps a busy
+    device's hours spread over many tasks. ``device_type`` is trimmed and
+    lower-cased so that spelling variants of one type fall together; devices
+    missing from the registry get ``unknown``.
     """
     h = rollup.withColumn("error_share", F.col("error_count") / F.col("sample_count"))
     day = utc_day("bucket")
@@ -62,19 +69,37 @@ def hourly_features(rollup: DataFrame) -> DataFrame:
         .agg(F.sum("error_count").alias("_e"), F.sum("sample_count").alias("_n"))
         .select("device_id", F.date_add("_day", 1).alias("_day"), (F.col("_e") / F.col("_n")).alias("day_error_share"))
     )
-    feats = h.withColumn("_day", day).join(daily, ["device_id", "_day"], "left").drop("_day")
+    prev = rollup.select(
+        "device_id",
+        _shift_hours("bucket", 1).alias("bucket"),
+        (F.col("error_count") / F.col("sample_count")).alias("prev_error_share"),
+        F.log1p(F.col("sample_count").cast("double")).alias("prev_log_samples"),
+    )
+    feats = (
+        h.withColumn("_day", day)
+        .join(daily, ["device_id", "_day"], "left")
+        .join(prev, ["device_id", "bucket"], "left")
+        .drop("_day")
+    )
     out = feats.withColumn("log_samples", F.log1p(F.col("sample_count").cast("double")))
     for c in FEATURES:
         out = out.withColumn(c, _finite(F.col(c).cast("double")))
-    return out.select("bucket", "device_id", *FEATURES)
+    if devices is None:
+        return out.select("bucket", "device_id", *FEATURES, F.lit("unknown").alias("device_type"))
+    types = devices.select("device_id", F.lower(F.trim("device_type")).alias("device_type")).dropDuplicates(
+        ["device_id"]
+    )
+    return out.join(types, "device_id", "left").select(
+        "bucket", "device_id", *FEATURES, F.coalesce("device_type", F.lit("unknown")).alias("device_type")
+    )
 
 
-def labelled_hours(rollup: DataFrame, last_bucket) -> DataFrame:
+def labelled_hours(rollup: DataFrame, last_bucket, devices: DataFrame | None = None) -> DataFrame:
     """Feature rows with ``next_hour_error`` (1.0 or 0.0), for hours before ``last_bucket``.
 
     Hours from ``last_bucket`` on have no observed next hour and get no label.
     """
-    feats = hourly_features(rollup)
+    feats = hourly_features(rollup, devices)
     nxt = rollup.select(
         "device_id",
         _shift_hours("bucket", -1).alias("bucket"),
@@ -82,7 +107,11 @@ def labelled_hours(rollup: DataFrame, last_bucket) -> DataFrame:
     )
     labelled = feats.join(nxt, ["device_id", "bucket"], "left")
     return labelled.where(F.col("bucket") < instant(last_bucket)).select(
-        "bucket", "device_id", *FEATURES, F.coalesce(F.col("_next"), F.lit(0.0)).alias("next_hour_error")
+        "bucket",
+        "device_id",
+        *FEATURES,
+        "device_type",
+        F.coalesce(F.col("_next"), F.lit(0.0)).alias("next_hour_error"),
     )
 
 
@@ -91,12 +120,16 @@ def train_and_score(labelled: DataFrame, holdout_from) -> DataFrame:
 
     Returns ``bucket, device_id, error_score, next_hour_error, holdout``.
     """
+    indexer = StringIndexer(inputCol="device_type", outputCol="_type_index", handleInvalid="keep")
+    encoder = OneHotEncoder(inputCol="_type_index", outputCol="_type_vector", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
+    scaler = StandardScaler(inputCol="raw_features", outputCol="scaled", withMean=True, withStd=True)
+    combined = VectorAssembler(inputCols=["scaled", "_type_vector"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="next_hour_error", maxIter=50, regParam=0.01)
     is_holdout = F.col("bucket") >= holdout_from
     train = labelled.where(~is_holdout)
-    model = Pipeline(stages=[assembler, scaler, lr]).fit(train)
+    stages = [indexer, encoder, assembler, scaler, combined, lr]
+    model = Pipeline(stages=stages).fit(train)
     scored = model.transform(labelled)
     return scored.select(
         "bucket",
@@ -107,31 +140,27 @@ def train_and_score(labelled: DataFrame, holdout_from) -> DataFrame:
     )
 
 
-def error_risk_model(readings: DataFrame, holdout_fraction: float = 0.25) -> DataFrame:
-    """Score every observed device-hour for an error in the next hour; the latest hours are held out."""
+def error_risk_model(
+    readings: DataFrame, devices: DataFrame | None = None, holdout_fraction: float = 0.25
+) -> DataFrame:
+    """Score every observed device-hour for an error in the next hour; the latest hours are held out.
+
+    The split is the ``1 - holdout_fraction`` approximate percentile of the
+    device-hour starts, one small aggregate over the rollup.
+    """
     rollup = hourly_rollup(readings)
-    span = rollup.agg(
-        F.unix_micros(F.min("bucket")).alias("lo"), F.unix_micros(F.max("bucket")).alias("hi")
+    bounds = rollup.agg(
+        F.unix_micros(F.max("bucket")).alias("last"),
+        F.percentile_approx(F.unix_micros("bucket"), F.lit(1.0 - holdout_fraction), F.lit(10_000)).alias("split"),
     ).first()
-    lo, hi = from_micros(span["lo"]), from_micros(span["hi"])
-    labelled = labelled_hours(rollup, hi)
-    split = lo + timedelta(seconds=(hi - lo).total_seconds() * (1 - holdout_fraction))
-    return train_and_score(labelled, instant(split))
+    labelled = labelled_hours(rollup, from_micros(bounds["last"]), devices)
+    return train_and_score(labelled, instant(from_micros(bounds["split"])))
 
 
 def error_risk_model_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on the readings of the regular month (bounded clocks only) and score the held-out hours."""
-    from datetime import datetime, timezone
-
-    from fleetlens.operators.filters import time_between
-
+    """Train on every reading and the registry's device types; score all labelled hours."""
     t = TableSet(spark, tables_dir)
-    # Clocks that were reset to 1970 or run into the next year would stretch the
-    # time split over empty years; the model learns from the regular span.
-    readings = time_between(
-        t.readings(), datetime(2026, 2, 1, tzinfo=timezone.utc), datetime(2026, 3, 3, tzinfo=timezone.utc)
-    )
-    return error_risk_model(readings)
+    return error_risk_model(t.readings(), t.devices())
 
 
 def holdout_auc(scored: DataFrame) -> float:

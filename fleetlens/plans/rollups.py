@@ -292,6 +292,39 @@ def stale_rollup_buckets(readings: DataFrame, rollup: DataFrame) -> DataFrame:
     return joined.select("bucket", "device_id", issue.alias("issue")).where(F.col("issue").isNotNull())
 
 
+def rollup_freshness(readings: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Per UTC day of the stored rollup: its newest hour, its device-hours and how many lag the raw readings.
+
+    A device-hour lags when :func:`stale_rollup_buckets` reports it missing,
+    extra or changed. Stored copies of one key count once. A day on which the
+    rollup holds nothing but the readings do shows a NULL ``newest_bucket``
+    and 0 stored device-hours. Both sides are grouped by day before the full
+    join, so the join sees one row per day.
+    """
+    day = utc_day("bucket").alias("day")
+    stored = rollup.groupBy(day).agg(
+        F.max("bucket").alias("newest_bucket"),
+        F.count_distinct("bucket", "device_id").alias("stored_device_hours"),
+    )
+    lagging = (
+        stale_rollup_buckets(readings, rollup)
+        .select("bucket", "device_id")
+        .distinct()
+        .groupBy(day)
+        .agg(F.count(F.lit(1)).alias("lagging_device_hours"))
+    )
+    return (
+        stored.join(lagging, "day", "full")
+        .select(
+            "day",
+            "newest_bucket",
+            F.coalesce("stored_device_hours", F.lit(0)).alias("stored_device_hours"),
+            F.coalesce("lagging_device_hours", F.lit(0)).alias("lagging_device_hours"),
+        )
+        .orderBy("day")
+    )
+
+
 def rollup_key_violations(rollup: DataFrame, arrivals: DataFrame, devices: DataFrame) -> DataFrame:
     """Stored rollup keys that the valid arrivals' hourly keys would duplicate."""
     from fleetlens.operators.validation import rollup_key_violations as key_violations
@@ -378,6 +411,11 @@ def stale_rollup_buckets_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return stale_rollup_buckets(t.readings(), t.rollup_snapshot())
 
 
+def rollup_freshness_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return rollup_freshness(t.readings(), t.rollup_snapshot())
+
+
 def key_violations_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     return rollup_key_violations(t.rollup_snapshot(), t.arrivals(), t.devices())
@@ -426,3 +464,42 @@ SELECT to_timestamp(floor(epoch_us(time) / 3600000000) * 3600) AS bucket, device
 FROM telemetry_readings
 GROUP BY 1, 2
 """
+
+
+def _sql_differs(c: str) -> str:
+    a, b = f"s.{c}", f"f.{c}"
+    return (
+        f"(NOT (isnan({a}) AND isnan({b})) AND (isnan({a}) <> isnan({b}) "
+        f"OR abs({a} - {b}) > 1e-9 * greatest(abs({a}), abs({b}))))"
+    )
+
+
+ROLLUP_FRESHNESS_SQL = (
+    "WITH h AS ("
+    + BACKFILL_HOURLY_ROLLUP_SQL
+    + """),
+span AS (SELECT min(bucket) AS lo, max(bucket) + INTERVAL 1 HOUR AS hi FROM rollup_snapshot),
+f AS (SELECT h.* FROM h, span WHERE h.bucket >= span.lo AND h.bucket < span.hi),
+j AS (
+  SELECT coalesce(s.bucket, f.bucket) AS bucket, coalesce(s.device_id, f.device_id) AS device_id,
+         (s.bucket IS NULL OR f.bucket IS NULL OR s.sample_count <> f.sample_count
+          OR s.error_count <> f.error_count OR """
+    + " OR ".join(
+        _sql_differs(c) for c in ["avg_cpu_usage", "avg_memory_usage", "avg_temperature", "max_cpu_usage", "max_temperature"]
+    )
+    + """) AS lag
+  FROM rollup_snapshot s FULL JOIN f ON s.bucket = f.bucket AND s.device_id = f.device_id),
+lagging AS (
+  SELECT CAST(bucket AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n
+  FROM (SELECT DISTINCT bucket, device_id FROM j WHERE lag) GROUP BY 1),
+stored AS (
+  SELECT CAST(bucket AT TIME ZONE 'UTC' AS DATE) AS day, max(bucket) AS newest,
+         count(DISTINCT (bucket, device_id)) AS n
+  FROM rollup_snapshot GROUP BY 1)
+SELECT coalesce(stored.day, lagging.day) AS day, stored.newest AS newest_bucket,
+       CAST(coalesce(stored.n, 0) AS BIGINT) AS stored_device_hours,
+       CAST(coalesce(lagging.n, 0) AS BIGINT) AS lagging_device_hours
+FROM stored FULL JOIN lagging ON stored.day = lagging.day
+ORDER BY 1
+"""
+)

@@ -33,6 +33,8 @@ CASES = [
     (R.recent_problem_readings_from_tables, R.RECENT_PROBLEM_READINGS_SQL, False),
     (R.trailing_readings_from_tables, R.TRAILING_READINGS_SQL, False),
     (R.trailing_rollup_buckets_from_tables, R.TRAILING_ROLLUP_BUCKETS_SQL, False),
+    (R.device_uptime_from_tables, R.DEVICE_UPTIME_SQL, True),
+    (R.location_hourly_temperature_from_tables, R.LOCATION_HOURLY_TEMPERATURE_SQL, True),
 ]
 
 
