@@ -128,13 +128,19 @@ def train_and_score(labelled: DataFrame, holdout_from) -> DataFrame:
     lr = LogisticRegression(featuresCol="features", labelCol="next_hour_error", maxIter=50, regParam=0.01)
     is_holdout = F.col("bucket") >= holdout_from
     train = labelled.where(~is_holdout)
-    stages = [indexer, encoder, assembler, scaler, combined, lr]
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(labelled)
-    return scored.select(
+    features = Pipeline(stages=[indexer, encoder, assembler, scaler, combined]).fit(train)
+    fitted = lr.fit(features.transform(train))
+    # The score is the logistic of the linear margin, written as built-in
+    # expressions over the fitted weights (one number per feature) so that
+    # scoring stays inside generated code and ships no model object to tasks.
+    weights = F.array(*[F.lit(float(w)) for w in fitted.coefficients.toArray()])
+    margin = F.aggregate(
+        F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w), F.lit(0.0), lambda acc, v: acc + v
+    ) + F.lit(float(fitted.intercept))
+    return features.transform(labelled).select(
         "bucket",
         "device_id",
-        vector_to_array("probability")[1].alias("error_score"),
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("error_score"),
         "next_hour_error",
         is_holdout.alias("holdout"),
     )

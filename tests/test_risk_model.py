@@ -71,3 +71,17 @@ def test_readings_without_registry_rows_still_score(spark):
         spark.createDataFrame(readings, schemas.READINGS), spark.createDataFrame(devices[:3], schemas.DEVICES)
     )
     assert scored.where("error_score IS NULL").count() == 0
+
+
+def test_scoring_runs_after_an_observed_job(spark):
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    devices, readings = fleet(seed=11)
+    df = spark.createDataFrame(readings, schemas.READINGS)
+    seen = Observation("rows_seen")
+    df.observe(seen, F.count(F.lit(1)).alias("n")).count()
+    assert seen.get["n"] == len(readings)
+    scored = error_risk_model(df, spark.createDataFrame(devices, schemas.DEVICES))
+    scores = [r["error_score"] for r in scored.select("error_score").collect()]
+    assert scores and all(0.0 <= s <= 1.0 for s in scores)
