@@ -55,3 +55,39 @@ def session_conf(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+# Session settings for large fleets: adaptive execution re-plans each shuffle with
+# real sizes, merges small shuffle partitions to the advisory size and splits
+# skewed join partitions, such as one device holding a third of the readings.
+# File splits and shuffle partitions are sized so that a task's input stays
+# near the advisory size at any scale.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def apply_scale_settings(spark: SparkSession, shuffle_partitions: int | None = None) -> dict[str, str]:
+    """Apply :data:`SCALE_SETTINGS` where the cluster's own configuration leaves them unset.
+
+    ``shuffle_partitions`` is the initial partition count adaptive execution
+    coalesces from; pick it so the largest shuffle divided by it is near the
+    advisory size (for example 8000 for a 2 TB shuffle). Settings the cluster
+    already names are kept. Returns the settings this call applied.
+    """
+    wanted = dict(SCALE_SETTINGS)
+    if shuffle_partitions is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(int(shuffle_partitions))
+    cluster = spark.sparkContext.getConf()
+    applied = {}
+    for key, value in wanted.items():
+        if not cluster.contains(key):
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied

@@ -97,3 +97,17 @@ def test_clamp_keeps_nan_and_null(spark):
     out = [r[0] for r in df.select(clamp("x", 0.0, 100.0)).collect()]
     assert out[:3] == [0.0, 100.0, 50.0]
     assert math.isnan(out[3]) and out[4] is None
+
+
+def test_scale_settings_keep_what_the_cluster_names(spark):
+    from fleetlens.workspace import SCALE_SETTINGS, apply_scale_settings, session_conf
+
+    keys = [*SCALE_SETTINGS, "spark.sql.shuffle.partitions"]
+    with session_conf(spark, {k: spark.conf.get(k) for k in keys}):
+        applied = apply_scale_settings(spark, shuffle_partitions=64)
+        named = {k for k in keys if spark.sparkContext.getConf().contains(k)}
+        assert set(applied) == set(keys) - named
+        for key, value in applied.items():
+            assert spark.conf.get(key) == value
+        for key in named:
+            assert key not in applied
