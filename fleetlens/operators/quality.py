@@ -116,14 +116,15 @@ def late_rows_before(rows: DataFrame, window_start: datetime) -> DataFrame:
 def shared_device_names(devices: DataFrame) -> DataFrame:
     """Names carried by more than one registered device, with the ids in ascending order.
 
-    Only names with at least two holders are collected; the id list is the
-    report itself and is as long as the number of devices sharing the name.
+    Holders are counted first, a partial aggregate; only the registry rows of
+    names with at least two holders are then collected, so the many unique
+    names build no lists. The id list is the report itself and is as long as
+    the number of devices sharing the name.
     """
-    return (
-        devices.groupBy("device_name")
-        .agg(F.count(F.lit(1)).alias("devices"), F.sort_array(F.collect_list("device_id")).alias("device_ids"))
-        .where(F.col("devices") > 1)
-    )
+    shared = devices.groupBy("device_name").agg(F.count(F.lit(1)).alias("devices")).where(F.col("devices") > 1)
+    holders = devices.join(shared.select("device_name"), "device_name", "left_semi")
+    ids = holders.groupBy("device_name").agg(F.sort_array(F.collect_list("device_id")).alias("device_ids"))
+    return shared.join(ids, "device_name", "inner").select("device_name", "devices", "device_ids")
 
 
 def readings_before_install(readings: DataFrame, devices: DataFrame) -> DataFrame:
