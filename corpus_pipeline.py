@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.llm.language import UNDETERMINED, fit_languages, identify_languages
 from fleetlens.llm.mixing import mixed_documents
 from fleetlens.llm.near_duplicates import near_duplicates
+from fleetlens.llm.perplexity import judge_quality
+from fleetlens.llm.subwords import SubwordModel, default_model_file, encode_texts
 from fleetlens.workspace import new_work_dir
 
 LEAST_CONFIDENCE = 0.5
@@ -23,6 +25,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.where((found.lang_pred != UNDETERMINED) & (found.score >= LEAST_CONFIDENCE)).select(*docs.columns)
 
 
+def keep_fluent_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop texts that a model of the texts labelled as good finds too surprising."""
+    good = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1")
+    return docs.join(judge_quality(docs, good).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group that shares 80 % of its five-word shingles."""
     return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
@@ -33,10 +41,17 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mixed_documents(docs)
 
 
+def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Add each text's SentencePiece ids."""
+    return encode_texts(docs, SubwordModel(default_model_file()))
+
+
 STAGES = [
     ("language", keep_known_languages),
+    ("quality", keep_fluent_texts),
     ("near_duplicates", drop_near_duplicates),
     ("mix", mix_to_weights),
+    ("encode", encode_documents),
 ]
 
 

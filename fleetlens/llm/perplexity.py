@@ -133,7 +133,7 @@ def text_losses(docs: DataFrame, model: DataFrame, groups: int) -> DataFrame:
             return pa.table({"doc_id": pa.array([], pa.int64()), "n_bytes": pa.array([], pa.int64()), "loss": pa.array([], pa.float64())})
         return pa.table({"doc_id": pa.chunked_array(ids), "n_bytes": np.concatenate(sizes), "loss": np.concatenate(losses)})
 
-    wanted = dealt.mapInArrow(needed, "part long, gram long").distinct().join(model, "gram")
+    wanted = dealt.mapInArrow(needed, "part long, gram long").join(model, "gram")
     return dealt.groupBy("part").cogroup(wanted.groupBy("part")).applyInArrow(add_up, "doc_id long, n_bytes long, loss double")
 
 
