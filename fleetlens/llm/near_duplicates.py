@@ -6,9 +6,10 @@ their similarity by bit counts, corrected for chance collisions; the candidates
 may reach the threshold are confirmed on their full sets.
 
 Texts with equal sets are one class and compared once. Inside a band's bucket every
-class is first compared with one leader only. Pairs without the leader are compared
-only where their ends are still in different components, so a large group of copies
-costs as many comparisons as it has members, and no link between components is lost.
+class is estimated against one leader only, which joins similar classes to groups at a
+cost linear in their number. Within a group, tasks compare blocks of full sets and report
+which of their members hang together, never single pairs. What remains are bucket mates
+in different groups; those that may reach the threshold are confirmed pair by pair.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from fleetlens.workspace import cut_lineage
 
 SLOTS = 128
 CHANCE = 0.25  # two bits of different minima agree by chance
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 21
 PROFILE = "id long, n_shingles long, set_a long, set_b long, s0 long, s1 long, s2 long, s3 long, bands array<long>"
 
 
@@ -101,15 +103,68 @@ def estimate(a: str, b: str) -> Column:
     return 1 - differing / (SLOTS * (1 - CHANCE))
 
 
+def reaches(shared: np.ndarray | Column, x: np.ndarray | Column, y: np.ndarray | Column, percent: int) -> np.ndarray | Column:
+    """Whether sets of sizes ``x`` and ``y`` share at least ``percent`` % of their union."""
+    return 100 * shared >= percent * (x + y - shared)
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets share at least ``percent`` % of their union."""
+    """The pairs ``a, b`` that reach the threshold on their full sets."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = cut_lineage(full_sets(docs.join(ids, "id", "left_semi"), size))
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"
     )
-    shared = F.size(F.array_intersect("x", "y"))
-    return cut_lineage(both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b"))
+    return both.where(reaches(F.size(F.array_intersect("x", "y")), F.size("x"), F.size("y"), percent)).select("a", "b")
+
+
+def linked_members(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first set that it hangs together with over pairs reaching the threshold."""
+    n, sizes = len(sets), np.array([len(s) for s in sets])
+    _, at, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = np.cumsum(times > 1) - 1  # a shingle of one set only is in no intersection
+    row, column = np.repeat(np.arange(n), sizes)[times[at] > 1], common[at[times[at] > 1]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((n, n), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        span = slice(*np.searchsorted(column, [start, start + 4096]))
+        holds = np.zeros((n, 4096), np.float32)
+        holds[row[span], column[span] - start] = 1
+        shared += holds @ holds.T
+    near = reaches(shared.astype(np.int64), sizes[:, None], sizes[None, :], percent) | np.eye(n, dtype=bool)
+    first = np.arange(n)
+    while True:
+        after = np.where(near, first[None, :], n).min(axis=1)
+        after = after[after]
+        if (after == first).all():
+            return first
+        first = after
+
+
+def links_in_groups(groups: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Compare all members of each group (``id, group, n_shingles``) on full sets, block by block.
+
+    Returns ``a, b`` pairs that hang together: at most one row per member and pair of blocks.
+    """
+    blocks = groups.groupBy("group").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    )
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    placed = groups.select("id", "group").join(blocks, "group").withColumn("own", own)
+    sets = full_sets(docs.join(groups.select("id"), "id", "left_semi"), size)
+    dealt = placed.join(sets, "id").select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, shingles = block["id"].to_numpy(), block["shingles"].combine_chunks()
+        ends = shingles.offsets.to_numpy()
+        values = shingles.values.to_numpy()
+        first = linked_members([values[i:j] for i, j in itertools.pairwise(ends)], percent)
+        moved = first != np.arange(len(ids))
+        return pa.table({"a": ids[first[moved]], "b": ids[moved]})
+
+    pair = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+    return dealt.select("id", "shingles", "group", *pair).groupBy("group", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -139,18 +194,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     led = led.join(signed.select(F.col("id").alias("a"), F.col("s").alias("x")), "a").join(
         signed.select(F.col("id").alias("b"), F.col("s").alias("y")), "b"
     )
-    links = confirmed(cut_lineage(led.where(estimate("x", "y") >= least).select("a", "b")), docs, shingle_words, percent)
-
-    found = connected_components(links)
-    at = placed.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = at.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one != other").select("bucket")
-    rest = cut_lineage(at.join(mixed, "bucket").join(signed, "id").select("bucket", "id", "leader", "component", "s"))
-    x, y = rest.select("bucket", F.struct("id", "leader", "component").alias("p"), F.col("s").alias("x")), rest.select("bucket", F.struct("id", "component").alias("q"), F.col("s").alias("y"))
-    apart = (
-        (x.bucket == y.bucket) & F.expr("p.id < q.id and p.id != p.leader and p.component != q.component") & (estimate("x", "y") >= least)
-    )
-    late = x.join(y, apart).select(F.col("p.id").alias("a"), F.col("q.id").alias("b")).distinct()
-    more = confirmed(cut_lineage(late), docs, shingle_words, percent)
+    groups = connected_components(led.where(estimate("x", "y") >= least).select("a", "b"))
+    groups = cut_lineage(groups.select(F.col("node").alias("id"), F.col("component").alias("group")))
+    links = cut_lineage(links_in_groups(groups.join(classes.select("id", "n_shingles"), "id"), docs, shingle_words, percent))
+
+    at = placed.join(groups, "id", "left").select("bucket", "id", F.coalesce("group", "id").alias("group"))
+    mixed = at.groupBy("bucket").agg(F.min("group").alias("one"), F.max("group").alias("other")).where("one != other").select("bucket")
+    rest = cut_lineage(at.join(mixed, "bucket").join(signed, "id"))
+    x = rest.select("bucket", F.col("id").alias("a"), F.col("group").alias("p"), F.col("s").alias("x"))
+    y = rest.select("bucket", F.col("id").alias("b"), F.col("group").alias("q"), F.col("s").alias("y"))
+    apart = x.join(y, (x.bucket == y.bucket) & F.expr("p < q") & (estimate("x", "y") >= least)).select("a", "b").distinct()
+    more = confirmed(cut_lineage(apart), docs, shingle_words, percent)
 
     found = connected_components(links.unionByName(more)).withColumnRenamed("node", "class")
     grouped = member.join(found, "class", "left").withColumn("component_id", F.coalesce("component", "class"))
