@@ -135,9 +135,8 @@ def fit_languages(docs: DataFrame, per_language: int = 800, seed: int = 3) -> La
         return LanguageModel([], idf, np.zeros((FEATURES, 0)), np.zeros(0))
 
     draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 30)) / float(1 << 30)
-    share = F.lit(per_language) / F.count("*")
-    shares = rows.groupBy("lang").agg(share.alias("share"))
-    sample = rows.join(shares, "lang").where(draw < F.col("share")).select("lang", "text")
+    shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)))  # one entry per language
+    sample = rows.where(draw < F.element_at(shares, F.col("lang")))
     sample = sample.mapInArrow(features, "lang string, gram array<int>, n array<int>").toPandas()
     sample = sample.sort_values("lang", kind="stable", ignore_index=True)
     languages = sorted(set(sample["lang"]))

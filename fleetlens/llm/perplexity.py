@@ -24,7 +24,7 @@ from fleetlens.workspace import cut_lineage
 
 ORDER = 4
 GROUP_BYTES = 32 << 20
-PIECE = 8 << 20
+PIECE = 2 << 20  # packing takes about 40 bytes of memory for each
 PRIOR_BYTES = 300  # a short text's perplexity leans towards its language's mean by so many bytes
 BROADCAST_ROWS = 1 << 22  # of ids: about 100 MB
 
