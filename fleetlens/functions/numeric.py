@@ -21,18 +21,12 @@ def round_numeric(x: str | Column, scale: int = 2) -> Column:
 
     The double is first reduced to 15 significant digits (what the cast keeps) and
     then rounded half away from zero in exact decimals, so 40.005 becomes 40.01
-    although its binary value lies just below the tie. NaN and infinities stay as
-    they are, as does any magnitude of 1e20 or more, where a double has no
-    fractional digits left to round.
+    although its binary value lies just below the tie. Where the reduced value is
+    too large for an exact decimal it has no fraction left, so rounding keeps it.
+    NaN and infinities stay as they are.
     """
-    v = _col(x)
-    reduced = F.format_string("%.15g", v).try_cast("decimal(38,18)")
-    rounded = F.round(reduced, scale).cast("double")
-    return (
-        F.when(v.isNull(), F.lit(None).cast("double"))
-        .when(F.isnan(v) | (F.abs(v) >= F.lit(1e20)), v)
-        .otherwise(rounded)
-    )
+    reduced = F.format_string("%.15g", _col(x))
+    return F.coalesce(F.round(reduced.try_cast("decimal(38,18)"), scale).cast("double"), reduced.try_cast("double"))
 
 
 def safe_percent(part: str | Column, total: str | Column) -> Column:

@@ -108,3 +108,14 @@ def seed_if_absent(devices: DataFrame, signups: DataFrame, key: str = "device_na
     ).select(key, "r.*")
     numbered = number_rows(earliest, ["requested_at", "request_id"], start, "device_id")
     return numbered.select(*DEVICE_COLUMNS)
+
+
+def device_key_violations(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Device ids that would stand for more than one device if ``incoming`` joined ``stored``.
+
+    Returns ``device_id, stored_rows, incoming_rows``; only the id decides. Both sides are
+    counted together in one aggregation, so a much repeated id is summed inside each task.
+    """
+    both = stored.select("device_id", F.lit(1).alias("stored")).unionByName(incoming.select("device_id", F.lit(0).alias("stored")))
+    counted = both.groupBy("device_id").agg(F.sum("stored").alias("stored_rows"), F.sum(1 - F.col("stored")).alias("incoming_rows"))
+    return counted.where("stored_rows + incoming_rows > 1")

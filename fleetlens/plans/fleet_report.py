@@ -120,11 +120,11 @@ def report_after_load_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     """Load the incoming batches, refresh the stored rollup for the loaded hours, then report.
 
     Valid arrivals join the readings table (invalid ones go to quarantine); the
-    stored rollup's in-window hours that the new rows touch are recomputed; the
+    stored rollup's hours that the new rows touch are recomputed, however old; the
     report then reads the updated readings table at one instant.
     """
     from fleetlens.plans.loading import LoadPaths, import_readings, ingest_batches
-    from fleetlens.plans.rollups import refresh_touched_hours, store_rollup
+    from fleetlens.plans.rollups import refresh_loaded_hours, store_rollup
     from fleetlens.schemas import READING_COLUMNS
     from fleetlens.sources.tables import read_stored_readings
     from fleetlens.workspace import new_work_dir
@@ -139,6 +139,6 @@ def report_after_load_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     rollup_path = f"{work}/rollup"
     store_rollup(t.rollup_snapshot(), rollup_path)
     new_rows = checked.where("valid").select(*READING_COLUMNS)
-    refresh_touched_hours(readings, new_rows, rollup_path, REPORT_AS_OF, work)
+    refresh_loaded_hours(readings, new_rows, rollup_path, work)
 
     return fleet_report(readings, t.devices(), t.watchlists(), REPORT_AS_OF)

@@ -12,12 +12,13 @@ with distributed gradient aggregation.
 Hours are split by time: the model learns on the earlier device-hours and is
 scored on the latest quarter, held out, whose area under the ROC curve measures
 it honestly. The split point is an approximate percentile of the hour starts,
-so a few readings with clocks reset to 1970 or running a year ahead cannot
-stretch it over empty years.
+so a few readings with clocks reset to 1970 cannot stretch it over empty years.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -25,9 +26,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.time import MICROS_PER_HOUR, from_micros, instant, utc_day
+from fleetlens.functions.time import MICROS_PER_HOUR, floor_hour, from_micros, instant, utc_day
 from fleetlens.operators.aggregates import hourly_rollup
+from fleetlens.plans.defaults import REPORT_AS_OF
 from fleetlens.sources.inputs import TableSet
+from fleetlens.workspace import cut_lineage
 
 FEATURES = [
     "avg_cpu_usage",
@@ -147,26 +150,28 @@ def train_and_score(labelled: DataFrame, holdout_from) -> DataFrame:
 
 
 def error_risk_model(
-    readings: DataFrame, devices: DataFrame | None = None, holdout_fraction: float = 0.25
+    readings: DataFrame, as_of: datetime, devices: DataFrame | None = None, holdout_fraction: float = 0.25
 ) -> DataFrame:
-    """Score every observed device-hour for an error in the next hour; the latest hours are held out.
+    """Score every device-hour whose next hour had ended by ``as_of``; the latest hours are held out.
 
-    The split is the ``1 - holdout_fraction`` approximate percentile of the
-    device-hour starts, one small aggregate over the rollup.
+    Later readings, such as those of clocks running ahead, are left out. The split is
+    the ``1 - holdout_fraction`` approximate percentile of the device-hour starts, one
+    small aggregate over the rollup. The rollup and the labelled hours are stored
+    before fitting, so the raw readings are read once.
     """
-    rollup = hourly_rollup(readings)
-    bounds = rollup.agg(
-        F.unix_micros(F.max("bucket")).alias("last"),
-        F.percentile_approx(F.unix_micros("bucket"), F.lit(1.0 - holdout_fraction), F.lit(10_000)).alias("split"),
-    ).first()
-    labelled = labelled_hours(rollup, from_micros(bounds["last"]), devices)
-    return train_and_score(labelled, instant(from_micros(bounds["split"])))
+    rollup = cut_lineage(hourly_rollup(readings.where(F.col("time") < instant(as_of))))
+    last_observed = floor_hour(as_of) - timedelta(hours=1)
+    labelled = cut_lineage(labelled_hours(rollup, last_observed, devices))
+    split = labelled.agg(
+        F.percentile_approx(F.unix_micros("bucket"), F.lit(1.0 - holdout_fraction), F.lit(10_000)).alias("split")
+    ).first()["split"]
+    return train_and_score(labelled, instant(from_micros(split)))
 
 
 def error_risk_model_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on every reading and the registry's device types; score all labelled hours."""
+    """Train on the readings up to the report instant and the registry's device types; score all labelled hours."""
     t = TableSet(spark, tables_dir)
-    return error_risk_model(t.readings(), t.devices())
+    return error_risk_model(t.readings(), REPORT_AS_OF, t.devices())
 
 
 def holdout_auc(scored: DataFrame) -> float:

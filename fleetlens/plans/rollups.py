@@ -43,7 +43,7 @@ from fleetlens.sources.tables import (
     write_loads,
     write_partitioned,
 )
-from fleetlens.workspace import new_work_dir, session_conf
+from fleetlens.workspace import cut_lineage, new_work_dir, session_conf
 
 
 def read_stored_rollup(spark: SparkSession, path: str, with_day: bool = False) -> DataFrame:
@@ -172,6 +172,19 @@ def refresh_touched_hours(
     return keys
 
 
+def refresh_loaded_hours(readings: DataFrame, new_rows: DataFrame, rollup_path: str, work_dir: str) -> None:
+    """Recompute every (hour, device) that ``new_rows`` touch, however old, from ``readings``.
+
+    ``readings`` is the stored table with its ``day`` column and already contains
+    ``new_rows``; only the touched days are read and rewritten.
+    """
+    keys = cut_lineage(new_rows.select(time_bucket("time").alias("bucket"), "device_id").distinct())
+    days = [r["day"] for r in keys.select(utc_day("bucket").alias("day")).distinct().collect()]
+    raw = readings.where(F.col("day").isin(days)).withColumn("bucket", time_bucket("time"))
+    fresh = hourly_rollup(raw.join(keys, ["bucket", "device_id"], "left_semi").drop("bucket"))
+    upsert_rows(fresh, rollup_path, work_dir)
+
+
 def _merged_measure(c: str, weighted: Column) -> Column:
     """A single contributing row keeps its value as stored; several are combined."""
     return F.when(F.count(F.lit(1)) == 1, F.first(c)).otherwise(weighted).alias(c)
@@ -191,22 +204,22 @@ def merge_increment(stored: DataFrame, increment: DataFrame) -> DataFrame:
     return both.groupBy("bucket", "device_id").agg(*aggs).select(*ROLLUP_COLUMNS)
 
 
+def _stored_days(rows: DataFrame, rollup_path: str) -> DataFrame:
+    """The stored rollup of just the days that ``rows`` (with a ``day`` column) have; no other day is read."""
+    days = [r["day"] for r in rows.select("day").distinct().collect()]
+    return read_table(rows.sparkSession, rollup_path, schemas.STORED_ROLLUP).where(F.col("day").isin(days))
+
+
 def upsert_increment(increment: DataFrame, rollup_path: str, work_dir: str) -> None:
     """Merge an increment into the stored rollup, rewriting only the days it touches."""
-    spark = increment.sparkSession
-    inc = _with_bucket_day(increment)
-    touched = inc.select("day").distinct()
-    stored = read_table(spark, rollup_path, schemas.STORED_ROLLUP).join(touched, "day", "left_semi")
-    _replace_days(merge_increment(stored, inc), rollup_path, [], work_dir)
+    inc = cut_lineage(_with_bucket_day(increment))
+    _replace_days(merge_increment(_stored_days(inc, rollup_path), inc), rollup_path, [], work_dir)
 
 
 def upsert_rows(rows: DataFrame, rollup_path: str, work_dir: str) -> None:
     """Replace stored rows by key with ``rows`` (already final aggregates), touching only their days."""
-    spark = rows.sparkSession
-    new = _with_bucket_day(rows)
-    touched = new.select("day").distinct()
-    stored = read_table(spark, rollup_path, schemas.STORED_ROLLUP).join(touched, "day", "left_semi")
-    kept = stored.join(new.select("bucket", "device_id"), ["bucket", "device_id"], "left_anti")
+    new = cut_lineage(_with_bucket_day(rows))
+    kept = _stored_days(new, rollup_path).join(new.select("bucket", "device_id"), ["bucket", "device_id"], "left_anti")
     _replace_days(kept.select(*ROLLUP_COLUMNS).unionByName(new.select(*ROLLUP_COLUMNS)), rollup_path, [], work_dir)
 
 

@@ -118,12 +118,12 @@ def scan_time_range(spark: SparkSession, path: str, start: datetime, end: dateti
     return df.where(pred)
 
 
-def _rewrite_sorted(readings: DataFrame, path: str, order: list[Column], range_keys: list[str]) -> None:
+def _rewrite_sorted(readings: DataFrame, path: str, order: list[Column]) -> None:
     spark = readings.sparkSession
     out = with_day(readings.select(*schemas.READING_COLUMNS))
     with session_conf(spark, WRITE_SETTINGS):
         (
-            out.repartitionByRange(*[F.col(k) for k in range_keys])
+            out.repartitionByRange(*order)
             .sortWithinPartitions(*order)
             .write.mode("overwrite")
             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
@@ -139,27 +139,17 @@ def cluster_by_device_time(readings: DataFrame, path: str) -> None:
     one device sends a third of all rows, and the sort within each file keeps
     per-file ``device_id`` and ``time`` statistics narrow for skipping.
     """
-    _rewrite_sorted(
-        readings,
-        path,
-        [F.col("day"), F.col("device_id"), F.col("time").desc()],
-        ["day", "device_id", "time"],
-    )
+    _rewrite_sorted(readings, path, [F.col("day"), F.col("device_id"), F.col("time").desc()])
 
 
 def cluster_by_time(readings: DataFrame, path: str) -> None:
     """Rewrite readings for fleet-wide time-range reads: within each day, newest first."""
-    _rewrite_sorted(readings, path, [F.col("day"), F.col("time").desc()], ["day", "time"])
+    _rewrite_sorted(readings, path, [F.col("day"), F.col("time").desc()])
 
 
 def cluster_by_status_time(readings: DataFrame, path: str) -> None:
     """Rewrite readings for problem lookups: within each day, grouped by status, newest first."""
-    _rewrite_sorted(
-        readings,
-        path,
-        [F.col("day"), F.col("status"), F.col("time").desc()],
-        ["day", "status", "time"],
-    )
+    _rewrite_sorted(readings, path, [F.col("day"), F.col("status"), F.col("time").desc()])
 
 
 def append_readings(readings: DataFrame, path: str, load_id: str | None = None) -> int:

@@ -33,7 +33,12 @@ def test_round_numeric_matches_decimal_rounding(spark):
         (40.005, 40.01),
         (1.005, 1.01),
         (-2.675, -2.68),
-        (1e25, 1e25),
+        (99999999999999983616.0, 1e20),
+        (100000000000000016384.0, 1e20),
+        (123456789012345678.0, 123456789012346000.0),
+        (1.23456789012345678e25, 1.23456789012346e25),
+        (-1e300, -1e300),
+        (float("inf"), float("inf")),
     ]
     df = spark.createDataFrame([(x,) for x, _ in cases] + [(float("nan"),), (None,)], "x double")
     out = [r["r"] for r in df.select(round_numeric("x").alias("r")).collect()]

@@ -12,7 +12,7 @@ from fleetlens.plans import loading
 from fleetlens.schemas import READING_COLUMNS
 from fleetlens.sources import tables
 from fleetlens.sources.inputs import TableSet
-from fleetlens.workspace import new_work_dir
+from fleetlens.workspace import new_work_dir, session_conf
 
 UTC = timezone.utc
 
@@ -114,6 +114,23 @@ def test_layouts_keep_rows_and_sort_within_files(spark, small_dir):
                     assert a["time"] >= b["time"]
 
 
+def test_layouts_hold_the_newest_rows_in_a_days_first_file(spark, medium_dir):
+    t = TableSet(spark, medium_dir)
+    table = f"{new_work_dir(spark, 'test-layout')}/readings"
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "80"}):
+        tables.cluster_by_time(t.readings(), table)
+    files = (
+        tables.read_stored_readings(spark, table)
+        .groupBy("day", F.input_file_name().alias("file"))
+        .agg(F.min("time").alias("oldest"), F.max("time").alias("newest"))
+        .orderBy("day", "file")
+        .collect()
+    )
+    neighbours = [(a, b) for a, b in zip(files, files[1:]) if a["day"] == b["day"]]
+    assert neighbours
+    assert all(a["oldest"] >= b["newest"] for a, b in neighbours)
+
+
 def test_missing_tables_read_as_empty_with_declared_columns(spark):
     path = f"{new_work_dir(spark, 'test-missing')}/nothing-here"
     devices = tables.read_devices(spark, path)

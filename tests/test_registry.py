@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
-from fleetlens.operators.registry import apply_defaults, install_time_default, number_rows
+from fleetlens.operators.registry import apply_defaults, device_key_violations, install_time_default, number_rows
 from fleetlens.plans import registry
 from fleetlens.sources.inputs import TableSet
 from fleetlens.sources.tables import read_devices
@@ -69,3 +69,10 @@ def test_defaults_fill_only_omitted_columns(spark, small_dir):
     kept = apply_defaults(signups, install_time_default(as_of))
     assert kept.where("installed_at IS NULL").count() == signups.where("installed_at IS NULL").count()
     assert kept.schema == schemas.SIGNUPS
+
+
+def test_device_ids_must_stay_unique(spark):
+    stored = spark.createDataFrame([(1,), (2,), (3,)], "device_id long")
+    incoming = spark.createDataFrame([(2,), (7,), (7,), (8,)], "device_id long")
+    found = {tuple(r) for r in device_key_violations(stored, incoming).collect()}
+    assert found == {(2, 1, 1), (7, 0, 2)}

@@ -53,10 +53,27 @@ def test_labels_equal_a_direct_replay(spark):
     assert got == want
 
 
+def after(readings) -> datetime:
+    return max(r[0] for r in readings) + timedelta(hours=1)
+
+
+def test_a_clock_running_ahead_adds_no_labels(spark):
+    devices, readings = fleet()
+    as_of = after(readings)
+    ahead = (as_of + timedelta(days=365), *readings[0][1:])
+    devices = spark.createDataFrame(devices, schemas.DEVICES)
+    labels = [
+        {(r["device_id"], r["bucket"]): r["next_hour_error"] for r in error_risk_model(spark.createDataFrame(rows, schemas.READINGS), as_of, devices).collect()}
+        for rows in (readings, [*readings, ahead])
+    ]
+    assert labels[0] == labels[1]
+    assert max(b for _, b in labels[0]).astimezone(UTC) + timedelta(hours=2) <= as_of
+
+
 def test_held_out_hours_are_ranked_well(spark):
     devices, readings = fleet()
     scored = error_risk_model(
-        spark.createDataFrame(readings, schemas.READINGS), spark.createDataFrame(devices, schemas.DEVICES)
+        spark.createDataFrame(readings, schemas.READINGS), after(readings), spark.createDataFrame(devices, schemas.DEVICES)
     ).cache()
     held = scored.where("holdout").count()
     total = scored.count()
@@ -68,7 +85,7 @@ def test_held_out_hours_are_ranked_well(spark):
 def test_readings_without_registry_rows_still_score(spark):
     devices, readings = fleet()
     scored = error_risk_model(
-        spark.createDataFrame(readings, schemas.READINGS), spark.createDataFrame(devices[:3], schemas.DEVICES)
+        spark.createDataFrame(readings, schemas.READINGS), after(readings), spark.createDataFrame(devices[:3], schemas.DEVICES)
     )
     assert scored.where("error_score IS NULL").count() == 0
 
@@ -82,6 +99,6 @@ def test_scoring_runs_after_an_observed_job(spark):
     seen = Observation("rows_seen")
     df.observe(seen, F.count(F.lit(1)).alias("n")).count()
     assert seen.get["n"] == len(readings)
-    scored = error_risk_model(df, spark.createDataFrame(devices, schemas.DEVICES))
+    scored = error_risk_model(df, after(readings), spark.createDataFrame(devices, schemas.DEVICES))
     scores = [r["error_score"] for r in scored.select("error_score").collect()]
     assert scores and all(0.0 <= s <= 1.0 for s in scores)

@@ -14,6 +14,7 @@ from fleetlens.operators.validation import valid_readings
 from fleetlens.plans import rollups
 from fleetlens.plans.defaults import REPORT_AS_OF
 from fleetlens.schemas import ROLLUP_COLUMNS
+from fleetlens.sources import tables
 from fleetlens.sources.inputs import TableSet
 from fleetlens.workspace import new_work_dir
 
@@ -118,7 +119,26 @@ def test_late_rows_refresh_only_touched_in_window_hours(spark, small_dir):
 
 def test_stale_buckets_flag_every_kind_of_disagreement(spark, small_dir):
     t = TableSet(spark, small_dir)
-    issues = {r["issue"] for r in rollups.stale_rollup_buckets(t.readings(), t.rollup_snapshot()).collect()}
-    assert issues <= {"missing", "extra", "changed"}
+    keys = ["bucket", "device_id"]
+    fresh, stored = hourly_rollup(t.readings()), t.rollup_snapshot()
+    found = rollups.stale_rollup_buckets(t.readings(), stored)
+    assert found.where("issue = 'missing'").join(stored, keys, "left_semi").count() == 0
+    assert found.where("issue = 'extra'").join(fresh, keys, "left_semi").count() == 0
+    changed = found.where("issue = 'changed'")
+    assert changed.join(stored, keys, "left_semi").join(fresh, keys, "left_semi").count() == changed.count()
     fresh = hourly_rollup(t.readings()).where(F.col("bucket") < instant(datetime(2026, 2, 28, tzinfo=UTC)))
     assert rollups.stale_rollup_buckets(t.readings(), fresh).count() == 0
+
+
+def test_loaded_hours_are_recomputed_however_old(spark, small_dir):
+    t = TableSet(spark, small_dir)
+    work = new_work_dir(spark, "test-loaded-hours")
+    tables.write_time_partitioned(t.readings(), f"{work}/readings")
+    rollups.store_rollup(t.rollup_snapshot(), f"{work}/rollup")
+    readings = tables.read_stored_readings(spark, f"{work}/readings")
+    new_rows = t.readings().where("device_id = 1")
+    rollups.refresh_loaded_hours(readings, new_rows, f"{work}/rollup", work)
+    after = tables.read_table(spark, f"{work}/rollup", schemas.STORED_ROLLUP)
+    recomputed = hourly_rollup(new_rows)
+    assert recomputed.where(F.col("bucket") < instant(refresh_window(REPORT_AS_OF)[0])).count() > 0
+    assert same_rows(after.join(recomputed, ["bucket", "device_id"], "left_semi"), recomputed)
