@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.workspace import cut_lineage
+
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1.0, 2.0, 3.0)
 TABLE_WORDS = 1 << 16
@@ -133,10 +135,9 @@ def mix_sources(
     rows = docs.withColumns({
         "_mix_key": key, "_mix_size": word_count("text"), "_mix_order": F.xxhash64(F.lit(seed), "doc_id", "text"),
     }).withColumn("_mix_part", F.pmod(F.shiftright("_mix_order", 20), F.lit(splits)))
-    cells = (
+    cells = cut_lineage(
         rows.groupBy(F.col("_mix_key").alias("source_key"), F.col("_mix_size").alias("length"), F.col("_mix_part").alias("part"))
         .agg(F.count("*").alias("n"))
-        .checkpoint()
     )
     lengths = cells.groupBy("source_key", "length").agg(F.sum("n").alias("n"))
     targets = source_targets(
