@@ -2,11 +2,14 @@
 
 Multi-step jobs cut lineage by writing to the shared folder the cluster names in
 ``spark.checkpoint.dir``; a machine-local temporary folder would vanish with the
-executor that wrote it. The setting is read from the session and never chosen here.
+executor that wrote it. The setting is read from the session. Only a session that runs in
+one local process, whose tasks all reach its own disk, gets a temporary folder if it names none.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from contextlib import contextmanager
 
@@ -18,6 +21,9 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
