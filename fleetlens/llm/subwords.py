@@ -25,8 +25,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from fleetlens.llm.batches import mix, pieces, span_hashes, text_buffer
 
 BLANK = "▁"
-PIECE = 3 << 20
-PARTS_CHARS = 1 << 20
+PIECE = 1 << 20
+PARTS_CHARS = 1 << 18
 CHARS_PER_KEY, KEYS = 5, 4  # characters are numbered with 12 bits
 KEPT_PARTS = 1 << 20
 NEVER = np.iinfo(np.int32).max
