@@ -274,22 +274,27 @@ def default_model_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_texts(docs: DataFrame, model: SubwordModel) -> DataFrame:
+def encode_texts(docs: DataFrame, model: SubwordModel, decoded: bool = False) -> DataFrame:
     """Add ``pieces``, the piece ids of the whole ``text`` of every row, as SentencePiece gives them.
 
-    An input column of this name is replaced; all others pass through. Null texts have
+    With ``decoded``, a column of this name holds the text that the pieces stand for, made in
+    the same pass, so no second Python process per task is needed to check a round trip.
+    Input columns of these names are replaced; all others pass through. Null texts have
     null pieces and empty texts none. A literal U+2581 counts as a blank.
     """
-    docs = docs.drop("pieces")
+    added = [StructField("pieces", ArrayType(IntegerType()))] + [StructField("decoded", StringType())] * decoded
+    docs = docs.drop(*[f.name for f in added])
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a fixed vocabulary of a few MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
         for batch in batches:
             for piece in pieces(batch, "text", PIECE):
-                yield pa.RecordBatch.from_arrays([*piece.columns, encoder.encode(piece["text"])], names=[*piece.schema.names, "pieces"])
+                ids = encoder.encode(piece["text"])
+                new = [ids, decode_pieces(ids, shared.value)] if decoded else [ids]
+                yield pa.RecordBatch.from_arrays([*piece.columns, *new], names=[*piece.schema.names, *[f.name for f in added]])
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("pieces", ArrayType(IntegerType()))]))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, *added]))
 
 
 def decode_pieces(ids: pa.Array, model: SubwordModel) -> pa.Array:
@@ -327,6 +332,6 @@ def encode_documents_from_tables(spark: SparkSession, tables_dir: str, model_fil
     """Encode all documents of a table folder, decode them again and say whether the text came back."""
     model = SubwordModel(model_file or default_model_file())
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    back = decode_texts(encode_texts(docs, model), model)
+    back = encode_texts(docs, model, decoded=True)
     exact = F.col("decoded").eqNullSafe(F.translate("text", BLANK, " "))
     return back.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), exact.alias("exact"))
