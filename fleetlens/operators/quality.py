@@ -130,19 +130,18 @@ def shared_device_names(devices: DataFrame) -> DataFrame:
 def readings_before_install(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Devices that reported before their recorded install time.
 
-    Readings are first reduced to one row per (device, time) with a count, which
-    the join to the registry then compares with ``installed_at``.
+    Each device's first reading time, a grouped minimum, finds these devices; only
+    their early readings are then joined and counted.
     """
-    per_time = readings.groupBy("device_id", "time").agg(F.count(F.lit(1)).alias("n"))
-    joined = per_time.join(devices.select("device_id", "device_name", "installed_at"), "device_id", "inner")
-    early = F.col("time") < F.col("installed_at")
-    return (
-        joined.groupBy("device_id", "device_name", "installed_at")
-        .agg(
-            F.sum(F.when(early, F.col("n")).otherwise(F.lit(0).cast("long"))).alias("early_readings"),
-            F.min("time").alias("first_time"),
-        )
-        .where(F.col("early_readings") > 0)
+    first = readings.groupBy("device_id").agg(F.min("time").alias("first_time"))
+    found = (
+        devices.select("device_id", "device_name", "installed_at")
+        .join(first, "device_id")
+        .where(F.col("first_time") < F.col("installed_at"))
+    )
+    early = readings.select("device_id", "time").join(found, "device_id").where(F.col("time") < F.col("installed_at"))
+    return early.groupBy("device_id", "device_name", "installed_at").agg(
+        F.count(F.lit(1)).alias("early_readings"), F.min("time").alias("first_time")
     )
 
 

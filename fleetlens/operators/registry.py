@@ -34,6 +34,11 @@ def install_time_default(as_of: datetime) -> dict[str, Column]:
     return {"installed_at": instant(as_of)}
 
 
+def status_default() -> dict[str, Column]:
+    """Defaults for readings: an omitted status becomes ``OK``."""
+    return {"status": F.lit("OK")}
+
+
 def valid_signups(signups: DataFrame) -> DataFrame:
     """Requests carrying a name, type, site and install time."""
     return signups.where(all_present(REQUIRED_DEVICE_COLUMNS))

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from fleetlens.functions.time import duration_micros, instant, to_micros
+from fleetlens.functions.time import duration_micros, to_micros
+from fleetlens.operators.aggregates import AVG_COLUMNS, hourly_rollup
+from fleetlens.operators.filters import time_between
 from fleetlens.workspace import cut_lineage
 
 _INF = math.inf
@@ -228,8 +230,7 @@ def reporting_gaps(
     because partitions are, and the pairs that straddle two partitions come from
     a ``lag`` over the one-row-per-(device, partition) bounds.
     """
-    window = readings.where((F.col("time") >= instant(start)) & (F.col("time") < instant(end)))
-    times = window.select("device_id", "time").distinct()
+    times = time_between(readings, start, end).select("device_id", "time").distinct()
     ranged = cut_lineage(
         times.repartitionByRange(F.col("device_id"), F.col("time")).withColumn("_seg", F.spark_partition_id())
     )
@@ -265,3 +266,17 @@ def time_grid(devices: DataFrame, start: datetime, end: datetime, step: timedelt
     return grid.select(
         "device_id", F.timestamp_micros(F.lit(start_us) + F.col("_n") * F.lit(step_us)).alias("time")
     )
+
+
+def gap_filled_hourly_series(readings: DataFrame, devices: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """One row per registered device and hour of ``[start, end)``; silent hours repeat the last known means.
+
+    Readings are reduced to hours before anything else, so the window over one
+    device holds at most one row per hour of the range, however much it reports.
+    """
+    hours = hourly_rollup(time_between(readings, start, end)).select("device_id", "bucket", "sample_count", F.struct(*AVG_COLUMNS).alias("_means"))
+    grid = time_grid(devices, start, end, timedelta(hours=1)).withColumnRenamed("time", "bucket")
+    so_far = Window.partitionBy("device_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    filled = grid.join(hours, ["device_id", "bucket"], "left").withColumn("_means", F.last("_means", ignorenulls=True).over(so_far))
+    count = F.coalesce("sample_count", F.lit(0).cast("long")).alias("sample_count")
+    return filled.select("device_id", "bucket", count, *[F.col(f"_means.{c}").alias(c) for c in AVG_COLUMNS])

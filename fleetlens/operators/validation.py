@@ -130,11 +130,26 @@ def batch_audit(arrivals: DataFrame, devices: DataFrame) -> DataFrame:
 
 def batch_acceptance(arrivals: DataFrame, devices: DataFrame) -> DataFrame:
     """Per batch: rows, null rows, orphan rows and whether the whole batch may be loaded."""
-    audit = batch_audit(arrivals, devices)
-    return audit.select(
-        "batch_id",
-        F.col("rows").alias("row_count"),
-        "null_rows",
-        "orphan_rows",
-        ((F.col("null_rows") == 0) & (F.col("orphan_rows") == 0)).alias("accepted"),
+    counts = rows_per_device(arrivals).join(registered_ids(devices), "device_id", "left")
+    return accept_whole_batches(counts.withColumn("known", F.col("_registered").isNotNull()))
+
+
+def rows_per_device(arrivals: DataFrame) -> DataFrame:
+    """Rows and incomplete rows per batch and device, so that device lookups join one row for each."""
+    return arrivals.groupBy("batch_id", "device_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.size(missing_columns()) > 0).alias("incomplete")
+    )
+
+
+def accept_whole_batches(counts: DataFrame) -> DataFrame:
+    """Sum counts per batch and device, marked ``known`` or not; one bad row rejects its batch."""
+    orphan = F.col("device_id").isNotNull() & ~F.col("known")
+    return (
+        counts.groupBy("batch_id")
+        .agg(
+            F.sum("n").alias("row_count"),
+            F.sum("incomplete").alias("null_rows"),
+            F.sum(F.when(orphan, F.col("n")).otherwise(F.lit(0).cast("long"))).alias("orphan_rows"),
+        )
+        .withColumn("accepted", (F.col("null_rows") == 0) & (F.col("orphan_rows") == 0))
     )

@@ -3,22 +3,29 @@
 Incoming batches are validated as whole sets: every row is classified in one
 pass (missing required columns, unknown device), valid rows are appended and
 invalid rows are written to a quarantine table with their batch and failed
-checks. Each batch is written into its own ``day=*/load_id=batch-<id>``
-folders with dynamic partition overwrite, so re-running a load (after a crash,
-or by mistake) rewrites the same folders instead of duplicating rows; a load
-log of batch ids lets a rerun skip batches already loaded.
+checks. All batches of one run share one ``load_id`` folder per day, so the
+number of files follows days and data size, not the number of deliveries. A
+run that is repeated after a crash has the same ``load_id`` and rewrites its own
+folders; a load log of batch ids lets later runs skip batches already loaded.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.operators.validation import batch_acceptance, classify_rows
+from fleetlens.operators.registry import DEVICE_COLUMNS, apply_defaults, install_time_default, status_default
+from fleetlens.operators.validation import (
+    accept_whole_batches,
+    batch_acceptance,
+    classify_rows,
+    registered_ids,
+    rows_per_device,
+)
 from fleetlens.schemas import ARRIVAL_COLUMNS, READING_COLUMNS
 from fleetlens.sources.inputs import TableSet
 from fleetlens.sources.tables import (
@@ -52,9 +59,10 @@ class LoadPaths:
         return cls(f"{root}/readings", f"{root}/quarantine", f"{root}/load_log")
 
 
-def batch_load_id(batch: str = "batch_id"):
-    """The ``load_id`` folder name of a delivery batch."""
-    return F.format_string("batch-%d", F.col(batch))
+def load_id_of(batches: DataFrame) -> str:
+    """A ``load_id`` for a set of batches loaded together: the same batches always get the same one."""
+    row = batches.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("batch_id")).alias("h")).first()
+    return f"batches-{row['n']}-{(row['h'] or 0) & (1 << 64) - 1:016x}"
 
 
 def import_readings(readings: DataFrame, table_path: str, load_id: str = "base") -> None:
@@ -67,26 +75,59 @@ def ingest_batches(arrivals: DataFrame, devices: DataFrame, paths: LoadPaths) ->
 
     Valid rows go to the readings table, invalid rows (with ``batch_id`` and the
     failed checks) to the quarantine table, and the batch ids to the load log,
-    in that order. A crash before the log is written leaves the batches
-    unlogged, and the rerun overwrites their folders in place.
+    in that order. Runs are numbered by the log. A crash before the log is written
+    leaves the batches unlogged; the next run, given at least the same arrivals,
+    has the same number and overwrites the folders of the broken one.
     """
     spark = arrivals.sparkSession
-    loaded = read_table(spark, paths.load_log, _log_schema())
-    pending = arrivals.select(*ARRIVAL_COLUMNS).join(loaded, "batch_id", "left_anti")
+    pending, run = _pending(arrivals, paths)
     checked = cut_lineage(classify_rows(pending, devices))
 
-    valid = checked.where("valid").select(*READING_COLUMNS, batch_load_id().alias("load_id"))
-    write_loads(valid, paths.readings)
+    load_id = F.lit(f"run-{run:08d}").alias("load_id")
+    write_loads(checked.where("valid").select(*READING_COLUMNS, load_id), paths.readings)
 
-    rejected = checked.where(~F.col("valid")).select(*ARRIVAL_COLUMNS, "failed_checks")
+    rejected = checked.where(~F.col("valid")).select(*ARRIVAL_COLUMNS, "failed_checks", load_id)
     with session_conf(spark, WRITE_SETTINGS):
-        rejected.write.mode("overwrite").partitionBy("batch_id").parquet(paths.quarantine)
-        checked.select("batch_id").distinct().write.mode("append").parquet(paths.load_log)
+        rejected.write.mode("overwrite").partitionBy("load_id").parquet(paths.quarantine)
+    _log_run(checked, run, paths)
     return checked
 
 
-def _log_schema() -> T.StructType:
-    return T.StructType([T.StructField("batch_id", T.LongType())])
+LOAD_LOG = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("run", T.LongType())])
+
+
+def _pending(arrivals: DataFrame, paths: LoadPaths) -> tuple[DataFrame, int]:
+    """The arrivals of batches not yet in the load log, and the number of the run that will load them."""
+    log = read_table(arrivals.sparkSession, paths.load_log, LOAD_LOG)
+    last = log.agg(F.max("run").alias("run")).first()["run"]
+    return arrivals.select(*ARRIVAL_COLUMNS).join(log, "batch_id", "left_anti"), (last or 0) + 1
+
+
+def _log_run(rows: DataFrame, run: int, paths: LoadPaths) -> None:
+    batches = rows.select("batch_id").distinct().withColumn("run", F.lit(run).cast("long"))
+    batches.write.mode("append").parquet(paths.load_log)
+
+
+def append_batches(arrivals: DataFrame, paths: LoadPaths) -> None:
+    """Store every batch not yet in the load log, unvalidated and as a load of its own."""
+    pending, run = _pending(arrivals, paths)
+    pending = cut_lineage(pending)
+    write_loads(pending.select(*READING_COLUMNS, F.format_string("batch-%d", "batch_id").alias("load_id")), paths.readings)
+    _log_run(pending, run, paths)
+
+
+def compact_loads(paths: LoadPaths, compacted: str) -> LoadPaths:
+    """Rewrite the readings table at ``compacted`` with one load folder per day; return the new paths.
+
+    Every row is kept as often as it was stored. The table read stays as it was, so a
+    run that stops midway loses nothing and is simply repeated; readers and loads switch
+    to the new paths once it returns. The load log stays in use, so batches stored
+    before the compaction are still skipped when they are sent again.
+    """
+    spark = SparkSession.active()
+    stored = read_readings(spark, paths.readings)
+    write_loads(stored.withColumn("load_id", F.lit("compacted")), compacted)
+    return replace(paths, readings=compacted)
 
 
 def load_batches_all_or_nothing(arrivals: DataFrame, devices: DataFrame, table_path: str) -> DataFrame:
@@ -94,12 +135,52 @@ def load_batches_all_or_nothing(arrivals: DataFrame, devices: DataFrame, table_p
 
     All batches are validated before anything is written; rows of accepted
     batches are then appended unchanged and rejected batches leave the table as
-    it was.
+    it was. Loading the same batches again replaces their rows instead of adding to them.
     """
     report = cut_lineage(batch_acceptance(arrivals, devices))
     accepted = report.where("accepted").select("batch_id")
     rows = arrivals.join(accepted, "batch_id", "left_semi")
-    write_loads(rows.select(*READING_COLUMNS, batch_load_id().alias("load_id")), table_path)
+    write_loads(rows.select(*READING_COLUMNS, F.lit(load_id_of(accepted)).alias("load_id")), table_path)
+    return report
+
+
+def load_devices_and_readings(
+    devices: DataFrame, readings: DataFrame, devices_path: str, readings_path: str, as_of: datetime
+) -> DataFrame:
+    """Load new devices together with their readings, or neither; return each load's counts and verdict.
+
+    Both inputs carry ``batch_id``, the load a row belongs to. An omitted ``status``
+    becomes ``OK`` and an omitted ``installed_at`` becomes ``as_of``. A load is accepted
+    when each of its readings is complete and names a device of the same load or one
+    stored before. Devices already stored are not added again, and an id that comes
+    several times is stored once, with its least row. Devices are written first; a repeat
+    after a crash finds them stored and replaces the readings it wrote.
+    """
+    spark = readings.sparkSession
+    devices = apply_defaults(devices, install_time_default(as_of))
+    readings = apply_defaults(readings, status_default())
+    stored = read_devices(spark, devices_path)
+
+    own = devices.select("batch_id", "device_id").distinct().withColumn("_own", F.lit(True))
+    counts = rows_per_device(readings).join(own, ["batch_id", "device_id"], "left").join(registered_ids(stored), "device_id", "left")
+    known = F.col("_own").isNotNull() | F.col("_registered").isNotNull()
+    report = cut_lineage(accept_whole_batches(counts.withColumn("known", known)))
+    rejected = report.where(~F.col("accepted")).select("batch_id")
+
+    fields = [c for c in DEVICE_COLUMNS if c != "device_id"]
+    new = (
+        devices.join(rejected, "batch_id", "left_anti")
+        .where(F.col("device_id").isNotNull())
+        .join(stored.select("device_id"), "device_id", "left_anti")
+        .groupBy("device_id")
+        .agg(F.min(F.struct(*fields)).alias("d"))
+        .select("device_id", "d.*")
+    )
+    with session_conf(spark, WRITE_SETTINGS):
+        cut_lineage(new).write.mode("append").parquet(devices_path)
+    accepted = report.where("accepted").select("batch_id")
+    rows = readings.join(accepted, "batch_id", "left_semi")
+    write_loads(rows.select(*READING_COLUMNS, F.lit(load_id_of(accepted)).alias("load_id")), readings_path)
     return report
 
 
@@ -124,6 +205,24 @@ def load_batches_all_or_nothing_from_tables(spark: SparkSession, tables_dir: str
     return load_batches_all_or_nothing(t.arrivals(), t.devices(), table)
 
 
+def compact_reading_loads_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the readings and every incoming batch as loads of their own, merge their files by day, read the result."""
+    t = TableSet(spark, tables_dir)
+    work = new_work_dir(spark, "compact")
+    paths = LoadPaths.under(work)
+    import_readings(t.readings(), paths.readings)
+    append_batches(t.arrivals(), paths)
+    return read_stored_readings(spark, compact_loads(paths, f"{work}/compacted").readings)
+
+
+COMPACT_READING_LOADS_SQL = """
+SELECT *, CAST(time AT TIME ZONE 'UTC' AS DATE) AS day
+FROM (SELECT time, device_id, cpu_usage, memory_usage, temperature, error_code, status FROM telemetry_readings
+      UNION ALL
+      SELECT time, device_id, cpu_usage, memory_usage, temperature, error_code, status FROM reading_arrivals)
+"""
+
+
 def append_readings_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every arrival, unvalidated, to a copy of the readings table; return the rows written."""
     t = TableSet(spark, tables_dir)

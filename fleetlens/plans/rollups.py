@@ -393,7 +393,7 @@ def refresh_rollup_late_rows_from_tables(spark: SparkSession, tables_dir: str) -
     write_loads(t.readings().withColumn("load_id", F.lit("base")), readings_path)
     valid = valid_readings(t.arrivals(), t.devices())
     write_loads(
-        valid.select(*schemas.READING_COLUMNS, F.format_string("batch-%d", "batch_id").alias("load_id")),
+        valid.select(*schemas.READING_COLUMNS, F.lit("arrivals").alias("load_id")),
         readings_path,
     )
     from fleetlens.sources.tables import read_stored_readings

@@ -92,3 +92,30 @@ s(time, device_id, memory_usage, rn, level) AS (
   FROM s JOIN o ON o.device_id = s.device_id AND o.rn = s.rn + 1)
 SELECT time, device_id, memory_usage, level FROM s
 """
+
+
+def gap_filled_hourly_series_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return S.gap_filled_hourly_series(t.readings(), t.devices(), *GAP_SPAN)
+
+
+GAP_FILLED_HOURLY_SERIES_SQL = """
+WITH h AS (
+  SELECT to_timestamp(floor(epoch_us(time) / 3600000000) * 3600) AS bucket, device_id, count(*) AS n,
+         {'cpu': avg(cpu_usage), 'memory': avg(memory_usage), 'temperature': avg(temperature)} AS means
+  FROM telemetry_readings
+  WHERE time >= TIMESTAMPTZ '2026-02-01 00:00:00+00' AND time < TIMESTAMPTZ '2026-03-03 00:00:00+00'
+  GROUP BY 1, 2),
+g AS (
+  SELECT device_id, unnest(generate_series(TIMESTAMPTZ '2026-02-01 00:00:00+00',
+                                           TIMESTAMPTZ '2026-03-02 23:00:00+00', INTERVAL 1 HOUR)) AS bucket
+  FROM device_registry),
+f AS (
+  SELECT g.device_id, g.bucket, coalesce(h.n, 0) AS sample_count,
+         last_value(h.means IGNORE NULLS) OVER (PARTITION BY g.device_id ORDER BY g.bucket
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS means
+  FROM g LEFT JOIN h ON g.device_id = h.device_id AND g.bucket = h.bucket)
+SELECT device_id, bucket, sample_count, means.cpu AS avg_cpu_usage, means.memory AS avg_memory_usage,
+       means.temperature AS avg_temperature
+FROM f
+"""

@@ -17,10 +17,10 @@ time, would have dropped. The stream here therefore applies the rule itself in
   batch, a table bounded by the trigger size) gives each batch's watermark,
   seeded with the greatest time recorded by earlier micro-batches;
 * kept rows are reduced to partial aggregates per (hour, device) -- sums,
-  counts and maxima -- written to ``increments/epoch=<id>``, and the micro-
-  batch's greatest valid time to ``progress/epoch=<id>``;
-* the hours it touched are recomputed from all increments and upserted into
-  the stored day-partitioned rollup.
+  counts and maxima -- written to ``increments/epoch=<id>/day=<date>``, and the
+  micro-batch's greatest valid time to ``progress/epoch=<id>``;
+* the hours it touched are recomputed from the increments of their days and
+  upserted into the stored day-partitioned rollup.
 
 Every output of a micro-batch lives in folders named by its epoch and every
 input it reads comes from earlier epochs, so a micro-batch replayed after a
@@ -41,13 +41,13 @@ from pyspark.sql.window import Window
 
 from fleetlens import schemas
 from fleetlens.functions.numeric import is_error
-from fleetlens.functions.time import MICROS_PER_HOUR, duration_micros, time_bucket
+from fleetlens.functions.time import MICROS_PER_HOUR, duration_micros, time_bucket, utc_day
 from fleetlens.operators.aggregates import rollup_measures
 from fleetlens.operators.validation import all_present, classify_rows
 from fleetlens.plans.rollups import read_stored_rollup, upsert_rows
 from fleetlens.schemas import ARRIVAL_COLUMNS, READING_COLUMNS, REQUIRED_READING_COLUMNS, ROLLUP_COLUMNS
 from fleetlens.sources.tables import WRITE_SETTINGS, read_table
-from fleetlens.workspace import new_work_dir, session_conf
+from fleetlens.workspace import scratch_dir, session_conf
 
 LATENESS = timedelta(days=3)
 
@@ -63,20 +63,20 @@ PARTIALS = T.StructType(
         T.StructField("n", T.LongType()),
         T.StructField("errors", T.LongType()),
         T.StructField("epoch", T.LongType()),
+        T.StructField("day", T.DateType()),
     ]
 )
 
 PROGRESS = T.StructType([T.StructField("max_time", T.TimestampType()), T.StructField("epoch", T.LongType())])
 
 
-def read_arrival_files(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def read_arrival_files(spark: SparkSession, source_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream over the arrival files landing in ``source_dir``, read with the declared schema.
 
-    Files are taken oldest first; ``files_per_batch`` caps the files per micro-batch.
+    Files are taken oldest first, ``files_per_batch`` per micro-batch; the rest follow in
+    the next ones, so a catch-up after a long pause stays in steps of a known size.
     """
-    reader = spark.readStream.schema(schemas.ARRIVALS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schemas.ARRIVALS).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir).select(*ARRIVAL_COLUMNS)
 
 
@@ -92,8 +92,8 @@ def kept_by_lateness(valid: DataFrame, prior_max_time: Column, lateness: timedel
 
     ``prior_max_time`` is the greatest valid event time seen before these
     batches (NULL when there is none). The watermark table has one row per
-    delivery batch in the micro-batch, so the running maximum over it and its
-    broadcast are bounded by the trigger size, not by the data.
+    delivery batch in the micro-batch, so the running maximum over it is bounded
+    by the trigger size, not by the data. Spark picks the join by measured size.
     """
     per_batch = valid.groupBy("batch_id").agg(F.max("time").alias("_bmax"))
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -102,7 +102,7 @@ def kept_by_lateness(valid: DataFrame, prior_max_time: Column, lateness: timedel
         "batch_id", (F.unix_micros(seen) - F.lit(duration_micros(lateness))).alias("_wm_us")
     )
     bucket_end_us = F.unix_micros(time_bucket("time")) + F.lit(MICROS_PER_HOUR)
-    joined = valid.join(F.broadcast(marks), "batch_id", "inner")
+    joined = valid.join(marks, "batch_id", "inner")
     return joined.where(F.col("_wm_us").isNull() | (bucket_end_us > F.col("_wm_us"))).drop("_wm_us")
 
 
@@ -161,7 +161,9 @@ class RollupStore:
                 kept = kept_by_lateness(valid, prior_col, lateness)
                 parts = partial_aggregates(kept.select(*READING_COLUMNS))
                 with session_conf(spark, WRITE_SETTINGS):
-                    parts.write.mode("overwrite").parquet(f"{self.increments}/epoch={epoch_id}")
+                    parts.withColumn("day", utc_day("bucket")).write.mode("overwrite").partitionBy("day").parquet(
+                        f"{self.increments}/epoch={epoch_id}"
+                    )
                     checked.where(~F.col("valid")).select(*ARRIVAL_COLUMNS, "failed_checks").write.mode(
                         "overwrite"
                     ).parquet(f"{self.quarantine}/epoch={epoch_id}")
@@ -176,9 +178,12 @@ class RollupStore:
 
     def _upsert(self, spark: SparkSession, epoch_id: int) -> None:
         partials = read_table(spark, self.increments, PARTIALS).where(F.col("epoch") <= epoch_id)
-        touched = partials.where(F.col("epoch") == epoch_id).select("bucket", "device_id").distinct()
-        current = merge_partials(partials.join(touched, ["bucket", "device_id"], "left_semi"))
-        upsert_rows(current, self.rollup, new_work_dir(spark, f"rollup-upsert-{epoch_id}"))
+        new = partials.where(F.col("epoch") == epoch_id)
+        days = [r["day"] for r in new.select("day").distinct().collect()]
+        touched = new.select("bucket", "device_id").distinct()
+        current = merge_partials(partials.where(F.col("day").isin(days)).join(touched, ["bucket", "device_id"], "left_semi"))
+        with scratch_dir(spark, f"rollup-upsert-{epoch_id}") as work:
+            upsert_rows(current, self.rollup, work)
 
     def read_rollup(self, spark: SparkSession) -> DataFrame:
         """The stored rollup as readers see it."""

@@ -36,6 +36,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/fleetlens-work/{name}-{uuid.uuid4().hex[:16]}"
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, name: str):
+    """A fresh work folder that is removed again when the block ends."""
+    path = new_work_dir(spark, name)
+    try:
+        yield path
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and continue from the stored copy.
 

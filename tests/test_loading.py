@@ -155,3 +155,42 @@ def test_timestamps_are_written_with_statistics(spark, small_dir):
     col = meta.row_group(0).column(0)
     assert col.path_in_schema == "time"
     assert col.statistics is not None and col.statistics.has_min_max
+
+
+def test_a_run_writes_one_load_folder_per_day_and_compaction_keeps_every_row(spark, small_dir):
+    t = TableSet(spark, small_dir)
+    root = new_work_dir(spark, "test-compact")
+    paths = loading.LoadPaths.under(root)
+    loading.ingest_batches(t.arrivals(), t.devices(), paths)
+    folders = F.regexp_extract(F.input_file_name(), "load_id=([^/]+)", 1)
+    assert spark.read.parquet(paths.readings).select(folders).distinct().count() == 1
+
+    separate = loading.LoadPaths.under(f"{root}/separate")
+    loading.append_batches(t.arrivals(), separate)
+    before = tables.read_stored_readings(spark, separate.readings)
+    compacted = loading.compact_loads(separate, f"{root}/compacted")
+    after = tables.read_stored_readings(spark, compacted.readings)
+    assert same_multiset(before, after)
+    assert len(after.inputFiles()) < len(before.inputFiles())
+    loading.append_batches(t.arrivals(), compacted)
+    assert tables.read_stored_readings(spark, compacted.readings).count() == after.count()
+
+
+def test_one_reading_of_an_unknown_device_keeps_its_whole_load_out(spark):
+    # Loads made up for the test: 1 brings a device with two readings, 2 also names a device nobody knows.
+    devices = spark.createDataFrame(
+        [(1, 7, "a", "sensor", "x"), (2, 8, "b", "sensor", "y")],
+        "batch_id long, device_id long, device_name string, device_type string, location string",
+    )
+    at = datetime(2026, 3, 1, tzinfo=UTC)
+    readings = spark.createDataFrame(
+        [(1, at, 7, 1.0, 2.0, 3.0, None), (1, at, 7, 1.0, 2.0, 3.0, None), (2, at, 8, 1.0, 2.0, 3.0, None), (2, at, 99999, 1.0, 2.0, 3.0, None)],
+        "batch_id long, time timestamp, device_id long, cpu_usage double, memory_usage double, temperature double, error_code int",
+    )
+    root = new_work_dir(spark, "test-joint")
+    for _ in range(2):  # a repeated load adds nothing
+        report = loading.load_devices_and_readings(devices, readings, f"{root}/devices", f"{root}/readings", at)
+        assert {(r.batch_id, r.orphan_rows, r.accepted) for r in report.collect()} == {(1, 0, True), (2, 1, False)}
+        assert [tuple(r) for r in tables.read_devices(spark, f"{root}/devices").select("device_id", "device_name").collect()] == [(7, "a")]
+        stored = tables.read_readings(spark, f"{root}/readings")
+        assert [(r.device_id, r.status) for r in stored.collect()] == [(7, "OK")] * 2

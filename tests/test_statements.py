@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from fleetlens.plans import loading as L
 from fleetlens.plans import quality as Q
 from fleetlens.plans import registry as G
 from fleetlens.plans import rollups as R
@@ -36,6 +37,8 @@ CASES = [
     (S.floored_memory_level_from_tables, S.FLOORED_MEMORY_LEVEL_SQL),
     (S.time_grid_from_tables, S.TIME_GRID_SQL),
     (S.reporting_gaps_from_tables, S.REPORTING_GAPS_SQL),
+    (S.gap_filled_hourly_series_from_tables, S.GAP_FILLED_HOURLY_SERIES_SQL),
+    (L.compact_reading_loads_from_tables, L.COMPACT_READING_LOADS_SQL),
 ]
 
 
