@@ -235,9 +235,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     return docs.withColumn("score", score("text")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, learning_rows: int = 200_000, seed: int = 7) -> DataFrame:
+    """``text, toxic`` of the labelled documents: all, or about ``learning_rows`` drawn by a hash of the id.
+
+    The bound holds the drawn labels to a few MB, so they travel to the texts and no text is shuffled.
+    """
+    labels = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
+    share = min(1.0, learning_rows / max(labels.count(), 1))
+    drawn = labels.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    return docs.join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+
+
 def score_toxicity_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn from the labels of three quarters of a folder's documents and score all."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity(docs.join(labels.where(~is_held_out()), "doc_id"))
+    model = fit_toxicity(labelled_texts(docs, labels.where(~is_held_out())))
     return score_toxicity(docs.select("doc_id", is_held_out().alias("held_out"), "text"), model).drop("text")
