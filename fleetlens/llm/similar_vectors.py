@@ -1,12 +1,13 @@
 """Link embeddings by cosine similarity with a refined neighbour graph (NN-descent).
 
 Seeded random hyperplanes give each vector a bit code. Vectors sorted by code have likely
-neighbours next to them, which starts every neighbour list. Rounds then compare each
-vector with its neighbours' neighbours and keep the nearest. An audit compares a drawn
-set of vectors with all others: while it finds links that the graph misses, more
-hyperplanes and rounds follow. Links between near vectors make components. A list full of
-links may hide more of them, so it is enlarged to its whole component, whose links are
-counted block by block and never written as pairs.
+neighbours next to them, which starts every neighbour list. Every link seen there joins
+two components, also when the lists have no room for it. Each vector is then compared with
+its neighbours' neighbours in other components, until no link leaves a component. So that
+near copies cannot fill a list and hide what lies beyond them, each vector also lists its
+nearest ones outside its component. An audit compares a drawn set of vectors with all
+others: while it finds links that the graph misses, more hyperplanes and rounds follow.
+The links inside a component are counted block by block and never written as pairs.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
@@ -37,8 +38,28 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows**2).sum(axis=1, keepdims=True))
 
 
-def nearest_in_windows(rows: DataFrame, first_table: int, least: float, tables: int = TABLES) -> DataFrame:
-    """``a, b, cosine`` of the nearest vectors that stand close to each other in the order of a bit code."""
+def chained(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric link matrix the smallest row that it reaches over links."""
+    first = np.arange(len(linked))
+    some = np.flatnonzero(linked.sum(axis=1) > linked.diagonal())
+    linked, label = linked[np.ix_(some, some)], np.arange(len(some))
+    while len(some):
+        lower = np.minimum(label, np.where(linked, label, len(some)).min(axis=1))
+        lower = lower[lower]
+        if (lower == label).all():
+            break
+        label = lower
+    first[some] = some[label]
+    return first
+
+
+def nearest_in_windows(rows: DataFrame, first_table: int, least: float, threshold: float, tables: int = TABLES) -> DataFrame:
+    """``a, b, cosine, apart`` of the nearest vectors that stand close to each other in the order of a bit code.
+
+    ``apart`` tells whether no chain of links seen so far joins the two. Rows without a
+    cosine name two vectors that such a chain joins; they keep every link of a window
+    with one row per vector.
+    """
     dims = [r["dim"] for r in rows.select("dim").distinct().collect()]  # vector lengths: a few
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,8 +71,8 @@ def nearest_in_windows(rows: DataFrame, first_table: int, least: float, tables:
                 for table in range(first_table, first_table + tables):
                     code = (units @ planes[table, dim] > 0) @ (1 << np.arange(BITS, dtype=np.int64))[::-1]
                     yield pa.RecordBatch.from_arrays(
-                        [part["id"], part["dim"], part["embedding"], pa.array(np.full(len(code), table)), pa.array(code)],
-                        names=["id", "dim", "embedding", "table", "code"],
+                        [part["id"], part["dim"], part["embedding"], part["component"], pa.array(np.full(len(code), table)), pa.array(code)],
+                        names=["id", "dim", "embedding", "component", "table", "code"],
                     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,53 +83,89 @@ def nearest_in_windows(rows: DataFrame, first_table: int, least: float, tables:
                 both = block if before is None else pa.concat_tables([before.slice(max(0, len(before) - WINDOW // 2)), block])
                 for dim in both["dim"].unique().to_pylist():
                     part = both.filter(pc.equal(both["dim"], dim))
-                    ids, units = part["id"].to_numpy(), unit_rows(part["embedding"].combine_chunks())
+                    ids, group, units = part["id"].to_numpy(), part["component"].to_numpy(), unit_rows(part["embedding"].combine_chunks())
                     cosine = units @ units.T
+                    first = chained((cosine >= threshold) | (group[:, None] == group))
+                    apart = first[:, None] != first
                     np.fill_diagonal(cosine, -1)
                     k = min(NEIGHBOURS, len(ids))
-                    near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-                    value = np.take_along_axis(cosine, near, axis=1)
-                    row, column = np.nonzero(value >= least)
+                    near = np.zeros(cosine.shape, bool)
+                    np.put_along_axis(near, np.argpartition(-cosine, k - 1, axis=1)[:, :k], True, axis=1)
+                    joined = np.flatnonzero(apart.sum(axis=1) < len(ids) - 1)
+                    beyond = np.argpartition(np.where(apart[joined], -cosine[joined], 1), k - 1, axis=1)[:, :k]
+                    near[joined[:, None], beyond] = True
+                    row, column = np.nonzero(near & (cosine >= least))
+                    chain = np.flatnonzero(first != np.arange(len(ids)))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[row]), pa.array(ids[near[row, column]]), pa.array(value[row, column])], names=["a", "b", "cosine"]
+                        [
+                            pa.array(np.append(ids[row], ids[chain])),
+                            pa.array(np.append(ids[column], ids[first[chain]])),
+                            pa.concat_arrays([pa.array(cosine[row, column]), pa.nulls(len(chain), pa.float64())]),
+                            pa.array(np.append(apart[row, column], np.zeros(len(chain), bool))),
+                        ],
+                        names=["a", "b", "cosine", "apart"],
                     )
                 before = block
 
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
-    coded = rows.select("id", "dim", "embedding").mapInArrow(codes, f"id long, dim int, embedding {kinds['embedding']}, table long, code long")
+    coded = rows.select("id", "dim", "embedding", "component").mapInArrow(
+        codes, f"id long, dim int, embedding {kinds['embedding']}, component long, table long, code long"
+    )
     order = ["table", "code", F.xxhash64("id")]
-    return coded.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, "a long, b long, cosine double")
+    return coded.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, "a long, b long, cosine double, apart boolean")
 
 
 def nearest(edges: DataFrame) -> DataFrame:
-    """One list per vector with its nearest neighbours so far."""
-    best = F.slice(F.sort_array(F.collect_set(F.struct("cosine", "b")), asc=False), 1, NEIGHBOURS)
-    return edges.groupBy("a").agg(best.alias("near"))
+    """Per vector its nearest neighbours so far, the nearest outside its component, and what chains join it to."""
 
+    def best(which: Column) -> Column:
+        return F.slice(F.sort_array(F.collect_set(F.when(which, F.struct("cosine", "b"))), asc=False), 1, NEIGHBOURS)
+
+    seen = F.col("cosine").isNotNull()
+    return edges.groupBy("a").agg(
+        F.array_union(best(seen), best(seen & F.col("apart"))).alias("near"), F.collect_set(F.when(~seen, F.col("b"))).alias("joined")
+    )
 
-def refine(lists: DataFrame, rows: DataFrame, least: float) -> DataFrame:
-    """Compare every vector with its neighbours' neighbours and keep the nearest of all."""
-    steps = lists.select("a", F.explode("near").alias("n")).select("a", "n.b", "n.cosine")
-    onward = steps.select(F.col("a").alias("b"), F.col("b").alias("c"))
-    new = steps.join(onward, "b").where("a != c").select("a", F.col("c").alias("b")).distinct().join(steps, ["a", "b"], "left_anti")
+
+def neighbours(lists: DataFrame) -> DataFrame:
+    """The lists of :func:`nearest` as ``a, b, cosine``."""
+    return lists.select("a", F.explode("near").alias("n")).select("a", "n.b", "n.cosine")
+
+
+def refine(edges: DataFrame, rows: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
+    """Compare every vector with its neighbours' neighbours in other components: all neighbours, and the new ones."""
+    own = rows.select(F.col("id").alias("a"), F.col("component").alias("own"))
+    other = rows.select(F.col("id").alias("b"), F.col("component").alias("other"))
+    steps = cut_lineage(edges.select("a", "b", "cosine").join(own, "a").join(other, "b").withColumn("apart", F.col("own") != F.col("other")))
+    onward = steps.select(F.col("a").alias("b"), F.col("b").alias("c"), F.col("other").alias("far"))
+    pair = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    new = steps.select("a", "b", "own").join(onward, "b").where("own != far").select("a", F.col("c").alias("b")).select(*pair).distinct()
+    new = new.join(steps.select(*pair), ["a", "b"], "left_anti")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cosine = np.array([
-                float(unit_rows(pa.array([x]))[0] @ unit_rows(pa.array([y]))[0]) for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist(), strict=True)
-            ])
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(cosine, pa.float64())], names=["a", "b", "cosine"])
+            for dim in batch["dim"].unique().to_pylist():
+                part = batch.filter(pc.equal(batch["dim"], dim))
+                cosine = (unit_rows(part["x"]) * unit_rows(part["y"])).sum(axis=1)
+                yield pa.RecordBatch.from_arrays([part["a"], part["b"], pa.array(cosine)], names=["a", "b", "cosine"])
 
     pairs = new.join(rows.select(F.col("id").alias("a"), F.col("embedding").alias("x"), "dim"), "a").join(
         rows.select(F.col("id").alias("b"), F.col("embedding").alias("y"), "dim"), ["b", "dim"]
     )
-    found = pairs.select("a", "b", "x", "y").mapInArrow(measure, "a long, b long, cosine double").where(F.col("cosine") >= least)
-    return cut_lineage(nearest(steps.unionByName(found)))
+    found = pairs.select("a", "b", "dim", "x", "y").mapInArrow(measure, "a long, b long, cosine double").where(F.col("cosine") >= least)
+    found = cut_lineage(found.withColumn("apart", F.lit(True)))
+    back = found.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine", "apart")
+    return steps.select("a", "b", "cosine", "apart").unionByName(found).unionByName(back), found
+
+
+def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """``rows`` with the component of each; a vector without links is its own."""
+    found = components.select(F.col("node").alias("id"), "component")
+    return cut_lineage(rows.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")))
 
 
-def audit(rows: DataFrame, components: DataFrame, threshold: float, seed: int) -> tuple[DataFrame, float]:
+def audit(labelled: DataFrame, threshold: float, seed: int) -> tuple[DataFrame, float]:
     """Compare drawn vectors with all others: links between components, and the share of links inside them."""
-    labelled = rows.join(components.select(F.col("node").alias("id"), "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     drawn = labelled.orderBy(F.xxhash64(F.lit(seed), "id")).limit(AUDITED).toPandas()
     queries = {
         dim: (part["id"].to_numpy(), part["component"].to_numpy(), unit_rows(pa.array(part["embedding"].tolist()))) for dim, part in drawn.groupby("dim")
@@ -173,19 +230,26 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.9
     same = cut_lineage(same)
     rows = cut_lineage(same.select(F.col("class").alias("id"), "embedding", "copies", F.size("embedding").alias("dim")))
     least = threshold - FOLLOWED
-    edges, extra = None, None
+    labelled, edges, links = rows.withColumn("component", F.col("id")), None, None
     for step in range(most_rounds):
-        found = nearest_in_windows(rows, step * TABLES, least)
-        known = found if edges is None else found.unionByName(edges)
-        lists = refine(cut_lineage(nearest(known)), rows, least)
-        edges = lists.select("a", F.explode("near").alias("n")).select("a", "n.b", "n.cosine")
-        links = edges.where(F.col("cosine") >= threshold).select("a", "b")
-        components = connected_components(links if extra is None else links.unionByName(extra))
-        missed, share = audit(rows, components, threshold, step)
-        extra = missed if extra is None else extra.unionByName(missed)
+        found = nearest_in_windows(labelled, step * TABLES, least, threshold)
+        lists = cut_lineage(nearest(found if edges is None else found.unionByName(edges)))
+        edges, joined = neighbours(lists), lists.select("a", F.explode("joined").alias("b"))
+        links = joined if links is None else links.unionByName(joined)
+        while True:
+            components = connected_components(links)
+            labelled = with_components(rows, components)
+            links = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            edges, found = refine(edges, labelled, least)
+            new = found.where(F.col("cosine") >= threshold).select("a", "b")
+            if new.isEmpty():
+                break
+            links, edges = links.unionByName(new), neighbours(cut_lineage(nearest(edges)))
+        missed, share = audit(labelled, threshold, step)
+        links = links.unionByName(missed)
         if share >= recall:
             break
-    components = cut_lineage(connected_components(links.unionByName(extra)))
+    components = cut_lineage(connected_components(links))
     counted = cut_lineage(count_links(rows, components, threshold))
     labels = same.join(components.withColumnRenamed("node", "class"), "class", "left").join(counted.withColumnRenamed("id", "class"), "class", "left")
     labels = labels.select("embedding", F.coalesce("component", "class").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))

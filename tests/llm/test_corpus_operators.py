@@ -57,6 +57,18 @@ def test_vector_links_match_all_pairs(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {i: (n[i], want[i], want[i] == i) for i in range(len(rows))}
 
 
+def test_links_between_groups_of_near_copies_are_found(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "AUDITED", 1)  # the search must find them, not a lucky draw of the audit
+    draw = np.random.default_rng(12)
+    one, two = np.linalg.qr(draw.standard_normal((64, 2)))[0].T
+    centres = np.repeat([one, 0.93 * one + np.sqrt(1 - 0.93**2) * two], 20, axis=0)
+    rows = np.concatenate([centres + 0.01 * draw.standard_normal((40, 64)), draw.standard_normal((4000, 64))])
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    assert (units[:20] @ units[20:40].T >= 0.9).all() and (units @ units.T >= 0.9).sum() == 40 * 40 + 4000
+    got = similar_vectors.link_vectors(spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (39, 0) if i < 40 else (0, i) for i in range(4040)}
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     draw = random.Random(3)
     kinds = {"aa": "ka lo mi tu re", "bb": "sch ein ung ver ten", "cc": "ção nh ões ar qu"}
