@@ -12,6 +12,7 @@ The links inside a component are counted block by block and never written as pai
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,10 +28,21 @@ BITS = 48
 WINDOW = 512
 NEIGHBOURS = 8
 TABLES = 12
-AUDITED = 1000
+MOST_TABLES = 24  # at a time: each sorts a copy of all vectors
+AUDITED = 1000  # vectors of each of two draws
+FEW = 10_000  # vectors for which TABLES codes find every link
 FOLLOWED = 0.3  # how far below the threshold a neighbour may lie and still lead on
 
 
+def tables_for(vectors: int) -> int:
+    """How many bit codes the first round needs.
+
+    A window covers a smaller share of a larger table, so one code finds fewer of its
+    links: at a cosine of 0.91 about 34 % of them among 100,000 vectors and 21 % among a million.
+    """
+    return math.ceil(TABLES * max(1.0, vectors / FEW) ** 0.27)
+
+
 def unit_rows(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as double-precision rows of length 1."""
     rows = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
@@ -53,7 +65,7 @@ def chained(linked: np.ndarray) -> np.ndarray:
     return first
 
 
-def nearest_in_windows(rows: DataFrame, first_table: int, least: float, threshold: float, tables: int = TABLES) -> DataFrame:
+def nearest_in_windows(rows: DataFrame, first_table: int, least: float, threshold: float, tables: int) -> DataFrame:
     """``a, b, cosine, apart`` of the nearest vectors that stand close to each other in the order of a bit code.
 
     ``apart`` tells whether no chain of links seen so far joins the two. Rows without a
@@ -123,13 +135,14 @@ def nearest(edges: DataFrame) -> DataFrame:
 
     seen = F.col("cosine").isNotNull()
     return edges.groupBy("a").agg(
-        F.array_union(best(seen), best(seen & F.col("apart"))).alias("near"), F.collect_set(F.when(~seen, F.col("b"))).alias("joined")
+        best(seen).alias("near"), best(seen & F.col("apart")).alias("beyond"), F.collect_set(F.when(~seen, F.col("b"))).alias("joined")
     )
 
 
 def neighbours(lists: DataFrame) -> DataFrame:
-    """The lists of :func:`nearest` as ``a, b, cosine``."""
-    return lists.select("a", F.explode("near").alias("n")).select("a", "n.b", "n.cosine")
+    """The lists of :func:`nearest` as ``a, b, cosine, apart``."""
+    listed = lists.select("a", "beyond", F.explode(F.array_union("near", "beyond")).alias("n"))
+    return listed.select("a", "n.b", "n.cosine", F.array_contains("beyond", F.col("n")).alias("apart"))
 
 
 def refine(edges: DataFrame, rows: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
@@ -165,8 +178,15 @@ def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def audit(labelled: DataFrame, threshold: float, seed: int) -> tuple[DataFrame, float]:
-    """Compare drawn vectors with all others: links between components, and the share of links inside them."""
-    drawn = labelled.orderBy(F.xxhash64(F.lit(seed), "id")).limit(AUDITED).toPandas()
+    """Compare drawn vectors with all others: links that leave a component, and the share of components without any.
+
+    One draw is from all vectors, one from different components, as a large component would
+    fill the first; in the share each component counts once. Components whose drawn vectors have no links are left out of the share.
+    """
+    draw = F.xxhash64(F.lit(seed), "id")
+    single = labelled.groupBy("component").agg(F.min(F.struct(draw.alias("draw"), "id")).alias("one")).select("one.*")
+    ids = labelled.select(draw.alias("draw"), "id").orderBy("draw").limit(AUDITED).unionByName(single.orderBy("draw").limit(AUDITED))
+    drawn = labelled.join(F.broadcast(ids.select("id").distinct()), "id").toPandas()
     queries = {
         dim: (part["id"].to_numpy(), part["component"].to_numpy(), unit_rows(pa.array(part["embedding"].tolist()))) for dim, part in drawn.groupby("dim")
     }
@@ -181,14 +201,13 @@ def audit(labelled: DataFrame, threshold: float, seed: int) -> tuple[DataFrame,
                 near = (units @ unit_rows(part["embedding"]).T >= threshold) & (ids[:, None] != part["id"].to_numpy()[None, :])
                 apart = near & (groups[:, None] != part["component"].to_numpy()[None, :])
                 row, column = np.nonzero(apart)
-                a, b = np.append(ids[row], -1), np.append(part["id"].to_numpy()[column], -1)
-                inside = np.append(np.zeros(len(row), np.int64), near.sum() - apart.sum())
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(inside)], names=["a", "b", "inside"])
+                inside = np.flatnonzero((near & ~apart).any(axis=1))  # one row each, without the other end
+                a, b = np.append(row, inside), pa.concat_arrays([part["id"].take(pa.array(column)), pa.nulls(len(inside), pa.int64())])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), b, pa.array(groups[a])], names=["a", "b", "component"])
 
-    found = cut_lineage(labelled.select("id", "dim", "embedding", "component").mapInArrow(compare, "a long, b long, inside long"))
-    missed = found.where("inside = 0 and a != b").select("a", "b")
-    inside, apart = found.agg(F.coalesce(F.sum("inside"), F.lit(0)), F.count(F.when(F.col("a") != F.col("b"), 1))).first()
-    return missed, inside / (inside + apart) if inside + apart else 1.0
+    found = cut_lineage(labelled.select("id", "dim", "embedding", "component").mapInArrow(compare, "a long, b long, component long"))
+    linked, whole = found.groupBy("component").agg(F.count("b").alias("missed")).agg(F.count("*"), F.count(F.when(F.col("missed") == 0, 1))).first()
+    return found.where("b is not null").select("a", "b"), whole / linked if linked else 1.0
 
 
 def count_links(rows: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
@@ -221,7 +240,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.9
     reachable over links, itself included) and ``kept`` (whether it is that one). Null,
     empty and zero vectors and those with null or non-finite components link with
     nothing, nor do vectors of different length. Equal vectors are compared once. Rounds
-    end when the audit finds at least ``recall`` of its links inside the components.
+    end when no link leaves at least ``recall`` of the audited components that have links;
+    if ``most_rounds`` do not reach that, an error is raised.
     """
     vectors = vectors.select(F.col("vec_id").alias("id"), "embedding")
     # Null stands for a component that no cosine can use, infinity included.
@@ -231,11 +251,15 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.9
     rows = cut_lineage(same.select(F.col("class").alias("id"), "embedding", "copies", F.size("embedding").alias("dim")))
     least = threshold - FOLLOWED
     labelled, edges, links = rows.withColumn("component", F.col("id")), None, None
+    tables = tables_for(rows.count())
+    passes = math.ceil(tables / MOST_TABLES)
     for step in range(most_rounds):
-        found = nearest_in_windows(labelled, step * TABLES, least, threshold)
-        lists = cut_lineage(nearest(found if edges is None else found.unionByName(edges)))
-        edges, joined = neighbours(lists), lists.select("a", F.explode("joined").alias("b"))
-        links = joined if links is None else links.unionByName(joined)
+        for part in range(step * passes, (step + 1) * passes):
+            each = math.ceil(tables / passes)
+            found = nearest_in_windows(labelled, part * each, least, threshold, each)
+            lists = cut_lineage(nearest(found if edges is None else found.unionByName(edges)))
+            edges, joined = neighbours(lists), lists.select("a", F.explode("joined").alias("b"))
+            links = joined if links is None else links.unionByName(joined)
         while True:
             components = connected_components(links)
             labelled = with_components(rows, components)
@@ -249,6 +273,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.9
         links = links.unionByName(missed)
         if share >= recall:
             break
+    else:
+        raise RuntimeError(f"after {most_rounds} rounds links still leave {1 - share:.2%} of the audited components")
     components = cut_lineage(connected_components(links))
     counted = cut_lineage(count_links(rows, components, threshold))
     labels = same.join(components.withColumnRenamed("node", "class"), "class", "left").join(counted.withColumnRenamed("id", "class"), "class", "left")

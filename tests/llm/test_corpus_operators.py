@@ -69,6 +69,21 @@ def test_links_between_groups_of_near_copies_are_found(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (39, 0) if i < 40 else (0, i) for i in range(4040)}
 
 
+def test_audit_counts_a_large_component_once(spark):
+    draw = np.random.default_rng(13)
+    hot, pairs = draw.standard_normal(64) + 0.01 * draw.standard_normal((300, 64)), np.repeat(draw.standard_normal((10, 64)), 2, axis=0)
+    rows = [(i, v, 64, 0 if i < 300 else i) for i, v in enumerate([*hot.tolist(), *(pairs + 0.01 * draw.standard_normal((20, 64))).tolist()])]
+    missed, share = similar_vectors.audit(spark.createDataFrame(rows, "id long, embedding array<double>, dim int, component long"), 0.9, 0)
+    assert {(r.a, r.b) for r in missed.collect()} == {(i, i ^ 1) for i in range(300, 320)} and share == 1 / 21
+
+
+def test_vector_search_grows_with_the_table_and_says_when_it_falls_short(spark):
+    assert similar_vectors.tables_for(100) < similar_vectors.tables_for(10**5) < similar_vectors.tables_for(10**6)
+    vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.1])], "vec_id long, embedding array<double>")
+    with pytest.raises(RuntimeError, match="after 1 rounds"):
+        similar_vectors.link_vectors(vectors, recall=1.1, most_rounds=1)  # a recall that no search reaches
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     draw = random.Random(3)
     kinds = {"aa": "ka lo mi tu re", "bb": "sch ein ung ver ten", "cc": "ção nh ões ar qu"}
