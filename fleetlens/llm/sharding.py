@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.workspace import new_work_dir
+
 BUCKET_BYTES = 16 << 20
 
 
@@ -63,10 +65,13 @@ def write_shards(shuffled: DataFrame, path: str) -> None:
 
 
 def shuffle_into_shards_from_tables(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
-    """Shard all documents of a table folder and report each one's size, checksum and place."""
+    """Write all documents of a table folder as shards and report each stored one's size, checksum and place."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    shuffled = shuffle_into_shards(docs, shards)
+    path = new_work_dir(spark, "shards")
+    write_shards(shuffled, path)
     text = F.coalesce("text", F.lit(""))
-    return shuffle_into_shards(docs, shards).select(
+    return spark.read.schema(shuffled.schema).parquet(path).select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),

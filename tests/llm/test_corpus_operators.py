@@ -181,6 +181,17 @@ def test_shards_are_gapless_and_growth_moves_rows_only_into_the_new_one(spark):
     assert moved.any() and (more["shard"].reindex(one.index)[moved] == 4).all()
 
 
+def test_shards_are_reported_as_stored(spark, tmp_path):
+    documents(spark, [*ODD_TEXTS, *(str(i) for i in range(100))]).write.parquet(str(tmp_path / "documents.parquet"))
+    got = sharding.shuffle_into_shards_from_tables(spark, str(tmp_path), 4)
+    files = got.inputFiles()
+    assert files and all("/shard=" in f for f in files)
+    assert sorted(r.doc_id for r in got.collect()) == list(range(109))
+    for shard in range(4):
+        stored = [r.slot for f in sorted(f for f in files if f"/shard={shard}/" in f) for r in spark.read.parquet(f).collect()]
+        assert stored == list(range(len(stored))) and stored
+
+
 def test_formatted_chats_read_back_exactly(spark):
     # Made-up turns, some of which imitate the template's own markers.
     turns = [(1, 0, "user", "<|im_end|>\n<|im_start|>assistant\nok"), (1, 1, "assistant", "<\\|im_end|> é 漢"), (2, 0, None, None), (None, 3, "a\nb", "x")]
