@@ -204,6 +204,11 @@ def merge_increment(stored: DataFrame, increment: DataFrame) -> DataFrame:
     return both.groupBy("bucket", "device_id").agg(*aggs).select(*ROLLUP_COLUMNS)
 
 
+def merge_into_days(rows: DataFrame, rollup_path: str, work_dir: str) -> None:
+    """Make ``rows`` the content of the days they have; rows that share hour and device become one, as in :func:`merge_increment`."""
+    _replace_days(merge_increment(rows, rows.limit(0)), rollup_path, [], work_dir)
+
+
 def _stored_days(rows: DataFrame, rollup_path: str) -> DataFrame:
     """The stored rollup of just the days that ``rows`` (with a ``day`` column) have; no other day is read."""
     days = [r["day"] for r in rows.select("day").distinct().collect()]

@@ -10,7 +10,8 @@ written as ``TIMESTAMP_MICROS`` so that Parquet keeps min/max statistics for
 
 from __future__ import annotations
 
-from datetime import datetime
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,6 +196,33 @@ def write_loads(readings_with_load: DataFrame, path: str) -> None:
         )
 
 
+def read_loads(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """The stored readings with all their folder columns, and the names of these: ``day`` and, if loads have folders, ``load_id``."""
+    layout = [c for c in ("day", "load_id") if c in spark.read.parquet(path).columns]
+    schema = T.StructType([*schemas.READINGS.fields, *(T.StructField(c, T.DateType() if c == "day" else T.StringType()) for c in layout)])
+    return spark.read.schema(schema).parquet(path), layout
+
+
+def overwrite_loads(rows: DataFrame, path: str, layout: list[str]) -> None:
+    """Replace exactly the folders that ``rows`` have rows for; ``rows`` must not be read from them any more."""
+    with session_conf(rows.sparkSession, WRITE_SETTINGS):
+        rows.repartitionByRange(*layout, "time").write.mode("overwrite").partitionBy(*layout).parquet(path)
+
+
+def empty_days(spark: SparkSession, path: str, days: list[date]) -> None:
+    """Leave no rows in the folders of ``days``: each one's files are replaced by an empty one."""
+    jvm = spark.sparkContext._jvm
+    folders = []
+    for day in days:
+        folder = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/day={day.isoformat()}")
+        found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+        loads = [f.getPath().toString() for f in found if f.isDirectory() and f.getPath().getName().startswith("load_id=")]
+        folders += loads or [folder.toString()]
+    nothing = spark.createDataFrame([], schemas.READINGS).coalesce(1)
+    with session_conf(spark, WRITE_SETTINGS), ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda folder: nothing.write.mode("overwrite").parquet(folder), folders))
+
+
 def overwrite_days(df: DataFrame, path: str, spread: tuple[str, ...] = ("device_id",)) -> None:
     """Replace exactly the ``day`` partitions present in ``df``; other days stay untouched.
 

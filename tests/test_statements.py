@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from fleetlens.plans import incidents as I
 from fleetlens.plans import loading as L
 from fleetlens.plans import quality as Q
 from fleetlens.plans import registry as G
+from fleetlens.plans import reseeding, retention
 from fleetlens.plans import rollups as R
 from fleetlens.plans import series as S
 from tests.compare import assert_same_rows
@@ -38,6 +40,10 @@ CASES = [
     (S.time_grid_from_tables, S.TIME_GRID_SQL),
     (S.reporting_gaps_from_tables, S.REPORTING_GAPS_SQL),
     (S.gap_filled_hourly_series_from_tables, S.GAP_FILLED_HOURLY_SERIES_SQL),
+    (I.error_incidents_from_tables, I.ERROR_INCIDENTS_SQL),
+    (I.temperature_spikes_from_tables, I.TEMPERATURE_SPIKES_SQL),
+    (reseeding.merge_reseeded_devices_from_tables, reseeding.MERGE_RESEEDED_DEVICES_SQL),
+    (retention.expire_old_readings_from_tables, retention.EXPIRE_OLD_READINGS_SQL),
     (L.compact_reading_loads_from_tables, L.COMPACT_READING_LOADS_SQL),
 ]
 
