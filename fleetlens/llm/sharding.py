@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,22 +47,22 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 16, seed: int = 5, bucket
     )
 
     def shuffle(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by([("_mark", "ascending"), ("doc_id", "ascending")])
+        # Each bucket holds one row that carries only its start.
+        start = pc.max(bucket["_start"]).as_py()
+        bucket = bucket.filter(pc.is_null(bucket["_start"])).drop_columns("_start").sort_by([("_mark", "ascending"), ("doc_id", "ascending")])
         draw = np.random.default_rng([seed, bucket["shard"][0].as_py(), bucket["_bucket"][0].as_py()])
         order = draw.permutation(bucket.num_rows)  # numpy shuffles by Fisher-Yates
-        return bucket.take(pa.array(order)).append_column("_place", pa.array(np.arange(bucket.num_rows)))
+        return bucket.take(pa.array(order)).append_column("slot", pa.array(np.arange(start, start + bucket.num_rows)))
 
-    schema = rows.withColumn("_place", F.lit(0).cast("long")).schema
-    shuffled = rows.groupBy("shard", "_bucket").applyInArrow(shuffle, schema)
-    # One row per bucket: its size is the corpus over bucket_bytes.
-    return shuffled.join(starts, ["shard", "_bucket"]).select(
-        *docs.columns, "shard", (F.col("_start") + F.col("_place")).alias("slot")
-    )
+    # Ranges keep the buckets in order, so texts move once and are written where they are shuffled.
+    placed = rows.unionByName(starts, allowMissingColumns=True).repartitionByRange("shard", "_bucket")
+    schema = rows.withColumn("slot", F.lit(0).cast("long")).schema
+    return placed.groupBy("shard", "_bucket").applyInArrow(shuffle, schema).select(*docs.columns, "shard", "slot")
 
 
 def write_shards(shuffled: DataFrame, path: str) -> None:
     """Write one folder per shard, its rows in slot order over the files' names."""
-    shuffled.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def shuffle_into_shards_from_tables(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
