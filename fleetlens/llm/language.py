@@ -97,14 +97,14 @@ def fit_ftrl(
 
 
 def fit_languages(docs: DataFrame, per_language: int = 800, seed: int = 3) -> LanguageModel:
-    """Train on ``text, lang`` (other columns are ignored).
+    """Train on ``doc_id, text, lang`` (other columns are ignored).
 
     Document frequencies cover every labelled row; the weights are fitted on about
-    ``per_language`` rows of each language, drawn by a hash of the text. Rows with a
+    ``per_language`` rows of each language, drawn by a hash of the id, so a text with very many copies is not drawn with all of them. Rows with a
     null label or without letters teach nothing. Without any row left the model knows
     no language and answers ``und``.
     """
-    rows = docs.where("lang is not null and text is not null").select("lang", "text")
+    rows = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, texts = np.zeros(FEATURES, np.int64), 0
@@ -134,7 +134,7 @@ def fit_languages(docs: DataFrame, per_language: int = 800, seed: int = 3) -> La
     if not sizes:
         return LanguageModel([], idf, np.zeros((FEATURES, 0)), np.zeros(0))
 
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 30)) / float(1 << 30)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
     shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)))  # one entry per language
     sample = rows.where(draw < F.element_at(shares, F.col("lang")))
     sample = sample.mapInArrow(features, "lang string, gram array<int>, n array<int>").toPandas()
