@@ -13,9 +13,8 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 1 << 20
-_BASE = 0x9E3779B97F4A7C15 | 1
-_MASK = (1 << 64) - 1
-_powers: dict[str, np.ndarray] = {}
+_FIELDS = ((2**31 - 1, 1_190_494_759), (2**31 - 19, 1_583_458_089))  # two primes, each with a base
+_powers: dict[tuple[int, int], np.ndarray] = {}
 
 # The white space that separates words: blank and the control characters 9 to 13.
 _SPACE = np.zeros(256, dtype=bool)
@@ -55,25 +54,35 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_table(name: str, base: int, n: int) -> np.ndarray:
-    table = _powers.get(name)
+def _power_table(base: int, prime: int, n: int) -> np.ndarray:
+    """At least ``n`` powers of ``base`` modulo ``prime``."""
+    table = _powers.get((base, prime))
     if table is None or len(table) < n:
-        steps = np.full(max(n, PIECE_BYTES + 1), base, dtype=np.uint64)
-        steps[0] = 1
-        table = np.multiply.accumulate(steps)
+        n = max(n, PIECE_BYTES + 1)
+        table = np.ones(1, dtype=np.uint64)
+        while len(table) < n:
+            table = np.concatenate([table, table * np.uint64(pow(base, len(table), prime)) % np.uint64(prime)])
+        table = table[:n].astype(np.uint32)
         if len(table) <= 4 * PIECE_BYTES:
-            _powers[name] = table
+            _powers[base, prime] = table
     return table
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans; equal bytes give equal hashes wherever they stand."""
-    n = len(data) + 1
-    up = _power_table("up", _BASE, n)
-    down = _power_table("down", pow(_BASE, -1, 1 << 64), n)
-    sums = np.zeros(n, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: n - 1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    """64-bit hashes of spans; equal spans give equal hashes wherever they stand.
+
+    A span's values are summed with falling powers of a base, modulo two primes. Modulo a power of
+    two, some long spans of two letters would agree for every base.
+    """
+    values, out = data.astype(np.uint64) + np.uint64(1), (ends - starts).astype(np.uint64)
+    for prime, base in _FIELDS:
+        p = np.uint64(prime)
+        up = _power_table(base, prime, len(data) + 1)
+        down = _power_table(pow(base, -1, prime), prime, len(data) + 1)
+        sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(values * up[: len(data)] % p, out=sums[1:])
+        out = mix(out ^ ((sums[ends] - sums[starts]) % p * down[starts] % p))
+    return out
 
 
 def words(texts: pa.Array, lower: bool = True, longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:

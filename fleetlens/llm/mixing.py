@@ -31,30 +31,34 @@ def word_count(text: str | Column) -> Column:
 
 
 def knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many items of each length fill ``budget`` best without exceeding it.
+    """How many items of each length to take so that their total is as near ``budget`` as any can be; the smaller of two as near.
 
-    A bounded-knapsack table over all sums up to ``budget``. Counts are split into
+    A bounded-knapsack table over all sums that are nearer than taking nothing. Counts are split into
     powers of two, the set of reachable sums is one big integer that each part
     shifts, and each sum remembers the part that reached it first.
     """
     taken = np.zeros(len(lengths), dtype=np.int64)
-    reached, every = 1, (1 << (budget + 1)) - 1
-    first = np.full(budget + 1, -1, dtype=np.int32)
+    most = 2 * budget
+    reached, every = 1, (1 << (most + 1)) - 1
+    first = np.full(most + 1, -1, dtype=np.int32)
     parts: list[tuple[int, int]] = []
-    for i in np.flatnonzero((lengths > 0) & (lengths <= budget) & (counts > 0)):
-        left, step = min(int(counts[i]), budget // int(lengths[i])), 1
+    for i in np.flatnonzero((lengths > 0) & (lengths <= most) & (counts > 0)):
+        left, step = min(int(counts[i]), most // int(lengths[i])), 1
         while left > 0:
             n = min(step, left)
             new = (reached << (n * int(lengths[i]))) & every & ~reached
             if new:
-                bits = np.unpackbits(np.frombuffer(new.to_bytes(budget // 8 + 1, "little"), np.uint8), bitorder="little")
+                bits = np.unpackbits(np.frombuffer(new.to_bytes(most // 8 + 1, "little"), np.uint8), bitorder="little")
                 first[np.flatnonzero(bits)] = len(parts)
                 reached |= new
             parts.append((int(i), n))
             left, step = left - n, step * 2
-        if reached >> budget:
+        if reached >> budget & 1:
             break
-    at = reached.bit_length() - 1
+    at = (reached & ((1 << (budget + 1)) - 1)).bit_length() - 1
+    above = reached >> (budget + 1)
+    if above and (over := (above & -above).bit_length()) < budget - at:
+        at = budget + over
     while at > 0:
         i, n = parts[first[at]]
         taken[i] += n

@@ -42,6 +42,18 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), want[i], want[i] == i) for i in range(len(texts))}
 
 
+def mirrored_words():
+    """Two long words of ``a`` and ``b``, one the other's mirror, that sums of powers modulo a power of two can't tell apart."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(8192))
+    return word, word.translate(str.maketrans("ab", "ba"))
+
+
+def test_long_words_of_two_letters_are_told_apart(spark):
+    one, other = mirrored_words()
+    got = near_duplicates.near_duplicates(documents(spark, [one, other, one])).collect()
+    assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 1, 2: 0}
+
+
 def test_vector_links_match_all_pairs(spark):
     draw = np.random.default_rng(2)
     centre = draw.standard_normal(16)
@@ -155,7 +167,7 @@ def test_pieces_equal_the_librarys_and_decode_exactly(spark):
         pytest.skip("TOKENIZER_DIR names no folder with the piece model")
     draw = random.Random(8)
     parts = ["the", "ing", " ", "   ", "tion", "ä", "漢", "\n", "!!", "for", "1", "a", "aa", "_", "🎈", "\0"]
-    texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=30)) for _ in range(500))]
+    texts = [*ODD_TEXTS, *mirrored_words(), *("".join(draw.choices(parts, k=30)) for _ in range(500))]
     model, library = subwords.SubwordModel(path), sentencepiece.SentencePieceProcessor(model_file=path)
     got = {r.doc_id: r for r in subwords.decode_texts(subwords.encode_texts(documents(spark, texts), model), model).collect()}
     for i, text in enumerate(texts):
@@ -173,6 +185,17 @@ def test_mix_meets_its_targets_and_repeats_no_text_too_often(spark):
     assert mixing.mixed_documents(docs).count() == rows["copies"].sum()
 
 
+def test_budgets_are_met_as_nearly_as_any_choice_can():
+    draw = random.Random(14)
+    for _ in range(300):
+        lengths = np.array(sorted(draw.sample(range(1, 60), draw.randint(1, 4))))
+        counts = np.array([draw.randint(1, 3) for _ in lengths])
+        budget = draw.randint(0, int((lengths * counts).sum()) + 5)
+        taken = mixing.fit_budget(lengths, counts, budget)
+        best = min(abs(budget - int(np.dot(lengths, pick))) for pick in itertools.product(*(range(n + 1) for n in counts)))
+        assert (taken <= counts).all() and (taken >= 0).all() and abs(budget - int(taken @ lengths)) == best
+
+
 def test_shards_are_gapless_and_growth_moves_rows_only_into_the_new_one(spark):
     docs = documents(spark, [*ODD_TEXTS, *(str(i) for i in range(500))])
     one, more = (sharding.shuffle_into_shards(docs, n, bucket_bytes=4096).toPandas().set_index("doc_id") for n in (4, 5))
