@@ -59,12 +59,6 @@ class LoadPaths:
         return cls(f"{root}/readings", f"{root}/quarantine", f"{root}/load_log")
 
 
-def load_id_of(batches: DataFrame) -> str:
-    """A ``load_id`` for a set of batches loaded together: the same batches always get the same one."""
-    row = batches.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("batch_id")).alias("h")).first()
-    return f"batches-{row['n']}-{(row['h'] or 0) & (1 << 64) - 1:016x}"
-
-
 def import_readings(readings: DataFrame, table_path: str, load_id: str = "base") -> None:
     """Write existing readings into the day-partitioned table under one named load."""
     write_loads(readings.select(*READING_COLUMNS).withColumn("load_id", F.lit(load_id)), table_path)
@@ -98,9 +92,22 @@ LOAD_LOG = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField(
 
 def _pending(arrivals: DataFrame, paths: LoadPaths) -> tuple[DataFrame, int]:
     """The arrivals of batches not yet in the load log, and the number of the run that will load them."""
-    log = read_table(arrivals.sparkSession, paths.load_log, LOAD_LOG)
-    last = log.agg(F.max("run").alias("run")).first()["run"]
-    return arrivals.select(*ARRIVAL_COLUMNS).join(log, "batch_id", "left_anti"), (last or 0) + 1
+    log, run = _next_run(arrivals.sparkSession, paths.load_log)
+    return arrivals.select(*ARRIVAL_COLUMNS).join(log, "batch_id", "left_anti"), run
+
+
+def _next_run(spark: SparkSession, log_path: str) -> tuple[DataFrame, int]:
+    log = read_table(spark, log_path, LOAD_LOG)
+    return log, (log.agg(F.max("run").alias("run")).first()["run"] or 0) + 1
+
+
+def _store_accepted(rows: DataFrame, report: DataFrame, table_path: str) -> None:
+    """Append the rows of accepted batches that the table's load log does not list yet, and log them."""
+    paths = LoadPaths(table_path, "", f"{table_path.rstrip('/')}-log")
+    log, run = _next_run(rows.sparkSession, paths.load_log)
+    new = cut_lineage(report.where("accepted").select("batch_id").join(log, "batch_id", "left_anti"))
+    write_loads(rows.join(new, "batch_id", "left_semi").select(*READING_COLUMNS, F.lit(f"run-{run:08d}").alias("load_id")), table_path)
+    _log_run(new, run, paths)
 
 
 def _log_run(rows: DataFrame, run: int, paths: LoadPaths) -> None:
@@ -135,15 +142,25 @@ def load_batches_all_or_nothing(arrivals: DataFrame, devices: DataFrame, table_p
 
     All batches are validated before anything is written; rows of accepted
     batches are then appended unchanged and rejected batches leave the table as
-    it was. Loading the same batches again replaces their rows instead of adding to them.
+    it was. A log beside the table lists the batches it holds, so each is stored once,
+    whichever others it comes with when it is sent again.
     """
     report = cut_lineage(batch_acceptance(arrivals, devices))
-    accepted = report.where("accepted").select("batch_id")
-    rows = arrivals.join(accepted, "batch_id", "left_semi")
-    write_loads(rows.select(*READING_COLUMNS, F.lit(load_id_of(accepted)).alias("load_id")), table_path)
+    _store_accepted(arrivals, report, table_path)
     return report
 
 
+def clashing_ids(devices: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ids under which ``devices`` and the ``stored`` ones, taken together, hold different devices.
+
+    Devices are the same if name, type and site agree; the install time may be a default.
+    """
+    what = F.struct("device_name", "device_type", "location").alias("what")
+    both = devices.select("device_id", what).unionByName(stored.select("device_id", what))
+    found = both.groupBy("device_id").agg(F.min("what").alias("low"), F.max("what").alias("high"))
+    return found.where("device_id is not null and low != high").select("device_id")
+
+
 def load_devices_and_readings(
     devices: DataFrame, readings: DataFrame, devices_path: str, readings_path: str, as_of: datetime
 ) -> DataFrame:
@@ -152,9 +169,11 @@ def load_devices_and_readings(
     Both inputs carry ``batch_id``, the load a row belongs to. An omitted ``status``
     becomes ``OK`` and an omitted ``installed_at`` becomes ``as_of``. A load is accepted
     when each of its readings is complete and names a device of the same load or one
-    stored before. Devices already stored are not added again, and an id that comes
-    several times is stored once, with its least row. Devices are written first; a repeat
-    after a crash finds them stored and replaces the readings it wrote.
+    stored before, and none of its devices has an id that stands for another device in the
+    registry or in any of the loads; ``clashing_devices`` counts those that do. A load that has
+    only devices is reported if it is rejected. Devices already stored are not added again.
+    Devices are written first; a repeat after a crash finds them stored. Readings are
+    stored once per batch, as in :func:`load_batches_all_or_nothing`.
     """
     spark = readings.sparkSession
     devices = apply_defaults(devices, install_time_default(as_of))
@@ -164,7 +183,10 @@ def load_devices_and_readings(
     own = devices.select("batch_id", "device_id").distinct().withColumn("_own", F.lit(True))
     counts = rows_per_device(readings).join(own, ["batch_id", "device_id"], "left").join(registered_ids(stored), "device_id", "left")
     known = F.col("_own").isNotNull() | F.col("_registered").isNotNull()
-    report = cut_lineage(accept_whole_batches(counts.withColumn("known", known)))
+    clashes = devices.join(clashing_ids(devices, stored), "device_id", "left_semi").groupBy("batch_id").agg(F.count("*").alias("clashing_devices"))
+    report = accept_whole_batches(counts.withColumn("known", known)).join(clashes, "batch_id", "full")
+    report = report.withColumn("accepted", F.col("accepted") & F.col("clashing_devices").isNull())
+    report = cut_lineage(report.fillna(0, ["row_count", "null_rows", "orphan_rows", "clashing_devices"]).fillna(False, ["accepted"]))
     rejected = report.where(~F.col("accepted")).select("batch_id")
 
     fields = [c for c in DEVICE_COLUMNS if c != "device_id"]
@@ -178,9 +200,7 @@ def load_devices_and_readings(
     )
     with session_conf(spark, WRITE_SETTINGS):
         cut_lineage(new).write.mode("append").parquet(devices_path)
-    accepted = report.where("accepted").select("batch_id")
-    rows = readings.join(accepted, "batch_id", "left_semi")
-    write_loads(rows.select(*READING_COLUMNS, F.lit(load_id_of(accepted)).alias("load_id")), readings_path)
+    _store_accepted(readings, report, readings_path)
     return report
 
 

@@ -194,3 +194,33 @@ def test_one_reading_of_an_unknown_device_keeps_its_whole_load_out(spark):
         assert [tuple(r) for r in tables.read_devices(spark, f"{root}/devices").select("device_id", "device_name").collect()] == [(7, "a")]
         stored = tables.read_readings(spark, f"{root}/readings")
         assert [(r.device_id, r.status) for r in stored.collect()] == [(7, "OK")] * 2
+
+
+def test_overlapping_loads_store_each_batch_once(spark, small_dir):
+    t = TableSet(spark, small_dir)
+    table = f"{new_work_dir(spark, 'test-overlap')}/readings"
+    whole = loading.batch_acceptance(t.arrivals(), t.devices()).where("accepted").orderBy("batch_id").limit(3)
+    one, two, three = (r["batch_id"] for r in whole.collect())
+    for batches in ([one, two], [two, three], [one, two, three]):
+        loading.load_batches_all_or_nothing(t.arrivals().where(F.col("batch_id").isin(batches)), t.devices(), table)
+    expected = t.arrivals().where(F.col("batch_id").isin(one, two, three)).select(*READING_COLUMNS)
+    assert same_multiset(tables.read_readings(spark, table), expected)
+
+
+def test_loads_that_give_one_id_to_two_devices_are_rejected(spark):
+    at = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    # Made up: load 1 has two devices with id 7, load 2 is clean, load 3 takes an id of load 2 for another device.
+    devices = spark.createDataFrame(
+        [(1, 7, "a", "sensor", "x"), (1, 7, "b", "sensor", "x"), (2, 8, "c", "sensor", "x"), (2, 8, "c", "sensor", "x"), (4, 9, "d", "sensor", "x"), (3, 9, "e", "sensor", "x")],
+        "batch_id long, device_id long, device_name string, device_type string, location string",
+    )
+    readings = spark.createDataFrame(
+        [(1, at, 7, 1.0, 1.0, 1.0, None), (2, at, 8, 1.0, 1.0, 1.0, None), (3, at, 9, 1.0, 1.0, 1.0, None)],
+        "batch_id long, time timestamp, device_id long, cpu_usage double, memory_usage double, temperature double, error_code int",
+    )
+    work = new_work_dir(spark, "test-clash")
+    for _ in range(2):  # a repeat changes nothing
+        report = loading.load_devices_and_readings(devices, readings, f"{work}/devices", f"{work}/readings", at)
+        assert {r.batch_id: (r.accepted, r.clashing_devices) for r in report.collect()} == {1: (False, 2), 2: (True, 0), 3: (False, 1), 4: (False, 1)}
+        assert [r.device_id for r in tables.read_devices(spark, f"{work}/devices").collect()] == [8]
+        assert [r.device_id for r in tables.read_readings(spark, f"{work}/readings").collect()] == [8]
