@@ -10,6 +10,7 @@ of the interval verifies that none is missing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -135,20 +136,34 @@ def matrices(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarra
 def added_up(rows: DataFrame, measure: Callable[[int, np.ndarray], np.ndarray], kind: str) -> dict[int, np.ndarray]:
     """Sum over all vectors, per length, of an array that ``measure`` computes batch by batch.
 
-    Tasks send one array each, which Spark adds up place by place, so the driver gets one array per length.
+    Every task adds up its own vectors. As many tasks as the square root of their number add
+    up these arrays, so that neither one of them nor the driver receives more than that many.
     """
+    schema = pa.schema([("width", pa.int32()), ("total", pa.list_(pa.int64() if kind == "long" else pa.float64()))])
+    written = f"width int, total array<{kind}>"
+
+    def written_out(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"width": w, "total": s.tolist()} for w, s in sums.items()], schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for width, _, x in matrices(batch):
                 sums[width] = sums.get(width, 0) + measure(width, x).ravel()
-        if sums:
-            yield pa.RecordBatch.from_pylist([{"width": w, "total": s.tolist()} for w, s in sums.items()], pa.schema([("width", pa.int32()), ("total", pa.list_(pa.int64() if kind == "long" else pa.float64()))]))
+        yield written_out(sums)
 
-    parts = rows.select("x").mapInArrow(run, f"width int, total array<{kind}>").select("width", F.posexplode("total").alias("at", "value"))
-    totals = parts.groupBy("width", "at").agg(F.sum("value").alias("value")).orderBy("width", "at").toPandas()
-    return {int(width): part["value"].to_numpy() for width, part in totals.groupby("width")}
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for width, total in zip(batch["width"].to_pylist(), batch["total"], strict=True):
+                sums[width] = sums.get(width, 0) + total.values.to_numpy()
+        yield written_out(sums)
+
+    parts = rows.select("x").mapInArrow(run, written).repartition(math.isqrt(rows.rdd.getNumPartitions()) + 1)
+    sums = {}
+    for width, total in zip(*parts.mapInArrow(add, written).toArrow().to_pydict().values(), strict=True):
+        sums[width] = sums.get(width, 0) + np.array(total)
+    return sums
 
 
 def fit_whitening(vectors: DataFrame, components: int = 4) -> dict[int, Whitening]:
