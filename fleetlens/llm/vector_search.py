@@ -4,7 +4,7 @@ The tree is fitted on a bounded sample and indexes every vector by the leaf it f
 walks the tree best bin first: a priority queue always opens the branch whose centre has the largest
 inner product with it. How many leaves a query visits is calibrated: drawn queries are compared with
 all vectors, and visits widen until their leaves hold enough of the true neighbours. Leaves and the
-queries that visit them meet in blocks of bounded size.
+queries that visit them meet in packs of neighbouring leaves, each small enough for a task.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ BRANCHES = 8
 LEAF_ROWS = 1_000  # vectors per leaf of a table that fits the sample; leaves of larger ones grow
 LEAF_SAMPLE = 16  # sampled vectors that a leaf holds at least
 CALIBRATED = 400  # queries compared with all vectors
-BLOCK = 8_192  # vectors, and queries, that are compared at once
+PACK_NUMBERS = 1 << 22  # of all vectors in one pack: 32 MB as doubles
+PACK_QUERIES = 8_192
 CHUNK = 512
 
 
@@ -178,41 +179,54 @@ def search_equal_lengths(vectors: DataFrame, queries: DataFrame, count: int, rec
         sizes[r["leaf"]] = r["count"]
     visits = needed_visits(index, queries, tree, count, recall)
 
+    # Neighbouring leaves share a pack; a leaf that is larger than a pack is split into parts.
+    most = max(1, PACK_NUMBERS // max(sample.shape[1], 1))
+    packs, parts = (np.cumsum(sizes) - sizes) // most, -(-sizes // most)
+    _, packs = np.unique(np.where(parts > 1, -np.arange(tree.leaves) - 1, packs), return_inverse=True)
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            routes = []
-            for vector in matrix(batch["embedding"]):
-                leaves, held = [], 0
-                for leaf in shared.value.visit(vector):
-                    if len(leaves) >= visits and held > count:
-                        break
-                    leaves.append(leaf)
-                    held += sizes[leaf]
-                routes.append(leaves)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(routes, pa.list_(pa.int32()))], names=["query_id", "query", "leaves"])
-
-    routed = cut_lineage(queries.mapInArrow(route, f"query_id long, query {kind}, leaves array<int>")).select("query_id", "query", F.explode("leaves").alias("leaf"))
-    blocks = [F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")]
-    index_blocks = F.broadcast(index.groupBy("leaf").agg(*blocks))  # one row per leaf
-    query_blocks = F.broadcast(routed.groupBy("leaf").agg(*blocks))
-
-    def dealt(rows: DataFrame, key: str, own: DataFrame, other: DataFrame, names: tuple[str, str]) -> DataFrame:
-        """Each row in its own block, once for every block of the other side."""
-        placed = rows.join(own, "leaf").withColumn(names[0], F.pmod(F.xxhash64(key), F.col("blocks")).cast("int")).drop("blocks")
-        return placed.join(other, "leaf").withColumn(names[1], F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+            for start in range(0, batch.num_rows, CHUNK):
+                some, at, found = batch.slice(start, CHUNK), [], []
+                for i, vector in enumerate(matrix(some["embedding"])):
+                    seen, held, leaves = 0, 0, {}
+                    for leaf in shared.value.visit(vector):
+                        if seen >= visits and held > count:
+                            break
+                        seen, held = seen + 1, held + sizes[leaf]
+                        leaves.setdefault(packs[leaf], []).append(leaf)
+                    for pack, own in leaves.items():
+                        for part in range(max(parts[own])):
+                            at.append(i)
+                            found.append((pack, part, own))
+                columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), (pa.int32(), pa.int32(), pa.list_(pa.int32())), strict=True)]
+                yield pa.RecordBatch.from_arrays([*(c.take(pa.array(at)) for c in some.columns), *columns], names=["query_id", "query", "pack", "part", "leaves"])
+
+    routed = cut_lineage(queries.mapInArrow(route, f"query_id long, query {kind}, pack int, part int, leaves array<int>"))
+    places = spark.createDataFrame([(i, int(packs[i]), int(parts[i])) for i in range(tree.leaves)], "leaf int, pack int, parts int")
+    placed = index.join(F.broadcast(places), "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.greatest("parts", F.lit(1))).cast("int"))
+    # Where very many queries meet in a pack, they come in blocks, each with its own copy of the pack.
+    blocks = F.broadcast(routed.groupBy("pack", "part").agg(F.ceil(F.count("*") / PACK_QUERIES).cast("int").alias("blocks")))  # one row per pack
+    left = routed.join(blocks, ["pack", "part"]).withColumn("block", F.pmod(F.xxhash64("query_id"), F.col("blocks")).cast("int")).drop("blocks")
+    right = placed.join(blocks, ["pack", "part"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
 
     def compare(queries: pa.Table, others: pa.Table) -> pa.Table:
-        if not queries.num_rows or not others.num_rows:
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        ids, own = others["vec_id"].to_numpy(), queries["query_id"].to_numpy()
-        parts = list(best_matches(own, matrix(queries["query"]), ids, matrix(others["embedding"]), count))
-        row, column, score = (np.concatenate(p) for p in zip(*parts, strict=True))
-        return pa.table({"query_id": own[row], "vec_id": ids[column], "score": score})
-
-    key = ["leaf", "query_block", "index_block"]
-    left = dealt(routed, "query_id", query_blocks, index_blocks, ("query_block", "index_block")).groupBy(*key)
-    right = dealt(index, "vec_id", index_blocks, query_blocks, ("index_block", "query_block")).groupBy(*key)
-    found = left.cogroup(right).applyInArrow(compare, "query_id long, vec_id long, score double")
+        own, ids, leaves = queries["query_id"].to_numpy(), others["vec_id"].to_numpy(), others["leaf"].to_numpy()
+        wanted = queries["leaves"].combine_chunks()
+        visitor, visited = np.repeat(np.arange(len(own)), np.diff(wanted.offsets.to_numpy())), wanted.flatten().to_numpy()
+        asked, vectors = (matrix(t[c]) if t.num_rows else np.zeros((0, 1)) for t, c in ((queries, "query"), (others, "embedding")))
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for leaf in np.unique(leaves):
+            q, v = visitor[visited == leaf], np.flatnonzero(leaves == leaf)
+            found += ((q[row], v[column], score) for row, column, score in best_matches(own[q], asked[q], ids[v], vectors[v], count))
+        row, column, score = (np.concatenate(c) for c in zip(*found, strict=True))
+        order = np.lexsort((ids[column], -score, row))
+        row = row[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < count
+        return pa.table({"query_id": own[row[best]], "vec_id": ids[column[order][best]], "score": score[order][best]})
+
+    key = ["pack", "part", "block"]
+    found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(compare, "query_id long, vec_id long, score double")
     return ranked(found, count).select("query_id", "rank", "vec_id", "score")
 
 

@@ -25,7 +25,8 @@ def all_products(rows, count):
 
 def test_a_full_search_returns_the_true_neighbours_with_ties_by_id(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "LEAF_ROWS", 100)
-    monkeypatch.setattr(vector_search, "BLOCK", 40)  # several blocks per leaf
+    monkeypatch.setattr(vector_search, "PACK_NUMBERS", 5 * 40)  # leaves of several parts
+    monkeypatch.setattr(vector_search, "PACK_QUERIES", 30)
     draw = np.random.default_rng(1)
     vectors = draw.integers(-3, 4, (300, 5)).tolist() + [[1, 1, 1, 1, 1]] * 60  # whole numbers tie often; one vector fills many rows
     odd = [None, [], [0.0] * 5, [float("nan")] * 5, [float("inf")] + [1.0] * 4, [None] + [1.0] * 4, [2.0, 1.0], [1.0, 1.0]]
