@@ -28,84 +28,58 @@ from fleetlens.workspace import cut_lineage
 _INF = math.inf
 
 
-def _floor_only_runs(keys: np.ndarray, deltas: np.ndarray, lo: float, carry):
-    """Vectorised prefix compositions when there is no upper bound.
+def _compose(first, then):
+    """The steps ``first`` and then ``then`` as one, each ``x -> min(max(x + a, b), c)`` given as ``(a, b, c)``."""
+    a, b, c = then
+    return first[0] + a, np.minimum(np.maximum(first[1] + a, b), c), np.minimum(np.maximum(first[2] + a, b), c)
 
-    Within a run of one device, with ``S`` the running sum of the deltas and
-    ``(a0, b0)`` the composition carried into the run, ``a = a0 + S`` and
-    ``b = S + max(b0, lo - min(S[:i]))``; ``c`` stays infinite. Returns the
-    three arrays and the carry for the next batch.
+
+def _running_compositions(keys: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """For each row, its device's steps since the device's first row here as one step (``steps`` has rows ``a, b, c``).
+
+    A parallel prefix scan: every pass joins each row's composition with the one that
+    ends where it begins, so the span covered doubles until it reaches the device's first row.
     """
-    n = len(keys)
-    out_a, out_b = np.empty(n), np.empty(n)
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if n else np.array([], dtype=int)
-    ends = np.r_[starts[1:], n]
-    key0, a0, b0 = carry
-    for s, e in zip(starts.tolist(), ends.tolist()):
-        if not (s == 0 and keys[0] == key0):
-            a0, b0 = 0.0, -_INF
-        run = np.cumsum(deltas[s:e])
-        out_a[s:e] = a0 + run
-        out_b[s:e] = run + np.maximum(b0, lo - np.minimum.accumulate(run))
-        key0, a0, b0 = keys[e - 1], out_a[e - 1], out_b[e - 1]
-    return out_a, out_b, np.full(n, _INF), (key0, a0, b0)
+    at = np.arange(len(keys))
+    begins = np.maximum.accumulate(np.where(np.r_[True, keys[1:] != keys[:-1]], at, 0))
+    shift = 1
+    while len(at := at[at - shift >= begins[at]]):
+        steps[:, at] = _compose(steps[:, at - shift], steps[:, at])
+        shift *= 2
+    return steps
 
 
 def _prefix_compositions(key: str, lo: float, hi: float):
     """Per partition, the composition of the clamped steps from each device-run start to each row.
 
     For a run starting at level ``s``, the level after row ``i`` is
-    ``min(max(s + a_i, b_i), c_i)``; the triple follows from the previous one by
-    ``a += d``, ``b = max(b + d, lo)``, ``c = min(max(c + d, lo), hi)``. With no
-    upper bound this has a closed form that numpy evaluates per run; with both
-    bounds the recurrence is sequential and runs as a plain loop over floats.
+    ``min(max(s + a_i, b_i), c_i)``. A run that goes on in the next batch hands its last
+    composition over to it.
     """
     from pyspark import TaskContext
 
     def scan(batches):
         part = TaskContext.get().partitionId()
-        current = object()
-        a, b, c = 0.0, -_INF, _INF
-        carry = (current, 0.0, -_INF)
+        last_key, last_step = None, None
         pos = 0
         for pdf in batches:
             n = len(pdf)
-            if hi == _INF:
-                out_a, out_b, out_c, carry = _floor_only_runs(
-                    pdf[key].to_numpy(), pdf["_delta"].to_numpy(dtype=float), lo, carry
-                )
-            else:
-                keys = pdf[key].tolist()
-                deltas = pdf["_delta"].tolist()
-                out_a, out_b, out_c = np.empty(n), np.empty(n), np.empty(n)
-                for i in range(n):
-                    if keys[i] != current:
-                        current = keys[i]
-                        a, b, c = 0.0, -_INF, _INF
-                    d = deltas[i]
-                    a += d
-                    b += d
-                    if b < lo:
-                        b = lo
-                    c += d
-                    if c < lo:
-                        c = lo
-                    if c > hi:
-                        c = hi
-                    if b > c:
-                        b = c
-                    out_a[i] = a
-                    out_b[i] = b
-                    out_c[i] = c
-            pdf = pdf.assign(
-                _a=out_a,
-                _b=out_b,
-                _c=out_c,
+            if n == 0:
+                continue
+            keys = pdf[key].to_numpy()
+            steps = np.stack([pdf["_delta"].to_numpy(dtype=float), np.full(n, lo), np.full(n, hi)])
+            if last_step is not None and keys[0] == last_key:
+                steps[:, 0] = _compose(last_step, steps[:, 0])
+            a, b, c = steps = _running_compositions(keys, steps)
+            last_key, last_step = keys[-1], steps[:, -1]
+            yield pdf.assign(
+                _a=a,
+                _b=b,
+                _c=c,
                 _seg=np.full(n, part, dtype=np.int32),
                 _pos=np.arange(pos, pos + n, dtype=np.int64),
             )
             pos += n
-            yield pdf
 
     return scan
 
