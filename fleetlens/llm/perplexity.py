@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from fleetlens.llm.batches import pieces, text_buffer
 from fleetlens.workspace import cut_lineage
 
-ORDER = 4
-GROUP_BYTES = 32 << 20
+ORDER = 6
+GROUP_BYTES = 96 << 20  # a larger group shares more of its n-grams, so fewer move per text
 PIECE = 2 << 20  # packing takes about 40 bytes of memory for each
 PRIOR_BYTES = 300  # a short text's perplexity leans towards its language's mean by so many bytes
 BROADCAST_ROWS = 1 << 22  # of ids: about 100 MB
@@ -99,8 +99,12 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
 
 
 def text_losses(docs: DataFrame, model: DataFrame, groups: int) -> DataFrame:
-    """``doc_id, n_bytes, loss`` (minus the summed log-probabilities) of each text of ``docs``."""
-    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("part")).repartition(groups, "part")
+    """``doc_id, lang, n_bytes, loss`` (minus the summed log-probabilities) of each row of ``docs``.
+
+    Each shuffle partition holds many groups, one after the other, so their number may grow with the data.
+    """
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("part")
+    dealt = docs.select("doc_id", "lang", "text", part).repartition("part").sortWithinPartitions("part")
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, grams = None, np.zeros(0, np.int64)
@@ -118,7 +122,7 @@ def text_losses(docs: DataFrame, model: DataFrame, groups: int) -> DataFrame:
 
     def add_up(texts: pa.Table, known: pa.Table) -> pa.Table:
         grams, log_p = known["gram"].combine_chunks(), known["log_p"].to_numpy()
-        ids, sizes, losses = [], [], []
+        rows, sizes, losses = [], [], []
         for batch in texts.to_batches():
             for piece in pieces(batch, "text", PIECE):
                 found, offsets = packed_grams(piece["text"])
@@ -126,15 +130,15 @@ def text_losses(docs: DataFrame, model: DataFrame, groups: int) -> DataFrame:
                 if at.null_count:
                     raise ValueError("the model lacks n-grams of its own corpus: the documents changed between two reads")
                 loss = np.concatenate([[0.0], np.cumsum(log_p[at.to_numpy()])]) if len(found) else np.zeros(1)
-                ids.append(piece["doc_id"])
+                rows.append(piece.select(["doc_id", "lang"]))
                 sizes.append(np.diff(offsets))
                 losses.append(loss[offsets[:-1]] - loss[offsets[1:]])
-        if not ids:
-            return pa.table({"doc_id": pa.array([], pa.int64()), "n_bytes": pa.array([], pa.int64()), "loss": pa.array([], pa.float64())})
-        return pa.table({"doc_id": pa.chunked_array(ids), "n_bytes": np.concatenate(sizes), "loss": np.concatenate(losses)})
+        out = pa.Table.from_batches(rows, texts.select(["doc_id", "lang"]).schema)
+        out = out.append_column("n_bytes", pa.array(np.concatenate([np.zeros(0, np.int64), *sizes])))
+        return out.append_column("loss", pa.array(np.concatenate([np.zeros(0), *losses])))
 
     wanted = dealt.mapInArrow(needed, "part long, gram long").join(model, "gram")
-    return dealt.groupBy("part").cogroup(wanted.groupBy("part")).applyInArrow(add_up, "doc_id long, n_bytes long, loss double")
+    return dealt.groupBy("part").cogroup(wanted.groupBy("part")).applyInArrow(add_up, "doc_id long, lang string, n_bytes long, loss double")
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, margin: float = 1.1) -> DataFrame:
@@ -147,6 +151,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, m
     language being one of its own. Languages without such a text use the quantile of all.
     Null and empty texts have no perplexity and are not kept. Without any trusted
     text there is no limit, and all other texts are kept. Other columns are ignored.
+    Every row of ``docs`` gives one row, also if its id repeats or is null; no rows give none.
     """
     trusted = cut_lineage(trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(True)))
     docs = docs.select("doc_id", "text", "lang")
@@ -158,7 +163,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, m
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     losses = cut_lineage(text_losses(docs, model, -(-size // GROUP_BYTES) or 1))
 
-    rows = docs.select("doc_id", "lang").join(losses, "doc_id").join(trusted, "doc_id", "left")
+    rows = losses.join(trusted, "doc_id", "left")
     good = F.col("trusted") & measures & (F.col("n_bytes") > 0)
     mean = F.sum(F.when(good, F.col("loss"))) / F.sum(F.when(good, F.col("n_bytes")))
     means = rows.groupBy("lang").agg(mean.alias("mean"))

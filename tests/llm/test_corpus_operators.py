@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -160,6 +161,46 @@ def test_probabilities_of_the_next_byte_add_up(spark):
     assert share.max() <= 1 + 1e-9 and (model["log_p"] < 0).all()
 
 
+def plain_kneser_ney(texts):
+    """Probability of each n-gram of ``texts`` after its context, interpolated order by order with plain dictionaries."""
+    order = perplexity.ORDER
+    padded = [b"\0" * (order - 1) + t.encode() for t in texts]
+    counts = Counter(t[i - order + 1 : i + 1] for t in padded for i in range(order - 1, len(t)))
+    levels = [counts]
+    for _ in range(order - 1):
+        levels.append(Counter(gram[1:] for gram in levels[-1]))
+    below = {b"": 1 / 256}
+    for level in reversed(levels):
+        n1, n2, n3, n4 = (sum(n == i for n in level.values()) + 0.5 for i in (1, 2, 3, 4))
+        share = n1 / (n1 + 2 * n2)
+        less = [0, 1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3]
+        less = [0, *(min(max(d, 0.05), k - 0.05) for k, d in enumerate(less[1:], 1))]
+        total, freed = Counter(), Counter()
+        for gram, n in level.items():
+            total[gram[:-1]] += n
+            freed[gram[:-1]] += less[min(n, 3)]
+        below = {g: (n - less[min(n, 3)] + freed[g[:-1]] * below[g[1:]]) / total[g[:-1]] for g, n in level.items()}
+    return below
+
+
+def test_the_model_equals_one_worked_out_with_plain_dictionaries(spark):
+    draw = random.Random(7)
+    texts = [sentence(draw, 60) for _ in range(5)] + ["", "a", "é🎈"]
+    counts = perplexity.count_grams(spark.createDataFrame([(t, True) for t in texts], "text string, trusted boolean"))
+    got = {int(r.gram).to_bytes(perplexity.ORDER, "big"): np.exp(r.log_p) for r in perplexity.kneser_ney(counts).collect()}
+    assert got == pytest.approx(plain_kneser_ney(texts), rel=1e-9)
+
+
+def test_repeated_and_null_ids_keep_their_own_verdicts(spark):
+    draw = random.Random(15)
+    texts = [sentence(draw, 40) for _ in range(60)]
+    rows = [(i, t, "x") for i, t in enumerate(texts)] + [(1, texts[1], "x"), (1, None, None), (None, texts[2], "x"), (None, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = perplexity.judge_quality(docs, docs.where("doc_id < 50")).collect()
+    assert len(got) == len(rows) and sorted(r.kept for r in got if r.doc_id == 1) == [False, True, True]
+    assert sorted(r.n_bytes for r in got if r.doc_id is None) == [0, len(texts[2])]
+
+
 def test_pieces_equal_the_librarys_and_decode_exactly(spark):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
