@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from fleetlens.plans import health as H
 from fleetlens.plans import incidents as I
 from fleetlens.plans import loading as L
 from fleetlens.plans import quality as Q
@@ -40,6 +41,9 @@ CASES = [
     (S.time_grid_from_tables, S.TIME_GRID_SQL),
     (S.reporting_gaps_from_tables, S.REPORTING_GAPS_SQL),
     (S.gap_filled_hourly_series_from_tables, S.GAP_FILLED_HOURLY_SERIES_SQL),
+    (H.memory_leaks_from_tables, H.MEMORY_LEAKS_SQL),
+    (H.heat_beyond_load_from_tables, H.HEAT_BEYOND_LOAD_SQL),
+    (H.devices_failing_together_from_tables, H.DEVICES_FAILING_TOGETHER_SQL),
     (I.error_incidents_from_tables, I.ERROR_INCIDENTS_SQL),
     (I.temperature_spikes_from_tables, I.TEMPERATURE_SPIKES_SQL),
     (reseeding.merge_reseeded_devices_from_tables, reseeding.MERGE_RESEEDED_DEVICES_SQL),
