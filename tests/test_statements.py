@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from fleetlens.plans import corrections
 from fleetlens.plans import health as H
 from fleetlens.plans import incidents as I
 from fleetlens.plans import loading as L
@@ -46,6 +47,7 @@ CASES = [
     (H.devices_failing_together_from_tables, H.DEVICES_FAILING_TOGETHER_SQL),
     (I.error_incidents_from_tables, I.ERROR_INCIDENTS_SQL),
     (I.temperature_spikes_from_tables, I.TEMPERATURE_SPIKES_SQL),
+    (corrections.recalibrate_temperatures_from_tables, corrections.RECALIBRATE_TEMPERATURES_SQL),
     (reseeding.merge_reseeded_devices_from_tables, reseeding.MERGE_RESEEDED_DEVICES_SQL),
     (retention.expire_old_readings_from_tables, retention.EXPIRE_OLD_READINGS_SQL),
     (L.compact_reading_loads_from_tables, L.COMPACT_READING_LOADS_SQL),
