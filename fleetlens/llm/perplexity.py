@@ -12,6 +12,8 @@ trusted texts in its language.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from fleetlens.workspace import cut_lineage
 ORDER = 6
 GROUP_BYTES = 96 << 20  # a larger group shares more of its n-grams, so fewer move per text
 PIECE = 2 << 20  # packing takes about 40 bytes of memory for each
+HELD_GRAMS = 4 << 20  # different n-grams a task adds up before it passes them on
 PRIOR_BYTES = 300  # a short text's perplexity leans towards its language's mean by so many bytes
 BROADCAST_ROWS = 1 << 22  # of ids: about 100 MB
 
@@ -42,17 +45,36 @@ def packed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return gram, offsets
 
 
+def add_up_grams(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.RecordBatch]:
+    """``gram, n`` with the sums of many small counts, so that a task passes on each n-gram about once."""
+    held, merged, size = [], 0, 0
+    for grams, n in parts:
+        held.append(pa.table({"gram": grams, "n": n}))
+        size += len(grams)
+        if size > 2 * merged + HELD_GRAMS // 4:
+            held = [pa.concat_tables(held).group_by("gram", use_threads=False).aggregate([("n", "sum")]).select(["gram", "n_sum"]).rename_columns(["gram", "n"])]
+            merged = size = held[0].num_rows
+            if merged > HELD_GRAMS:
+                yield from held.pop().to_batches()
+                merged = size = 0
+    if held:
+        sums = pa.concat_tables(held).group_by("gram", use_threads=False).aggregate([("n", "sum")])
+        yield from sums.select(["gram", "n_sum"]).rename_columns(["gram", "n"]).to_batches()
+
+
 def count_grams(docs: DataFrame) -> DataFrame:
     """Every n-gram of all texts with its number of occurrences in ``trusted`` ones (0 if only others have it)."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
         for batch in batches:
             for piece in pieces(batch, "text", PIECE):
                 for trusted in (True, False):
                     part = piece.filter(piece["trusted"] if trusted else pc.invert(piece["trusted"]))
                     found = pc.value_counts(pa.array(packed_grams(part["text"])[0]))
-                    n = found.field("counts") if trusted else pa.array(np.zeros(len(found), np.int64))
-                    yield pa.RecordBatch.from_arrays([found.field("values"), n], names=["gram", "n"])
+                    yield found.field("values"), found.field("counts") if trusted else pa.array(np.zeros(len(found), np.int64))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return add_up_grams(counted(batches))
 
     return docs.select("text", "trusted").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
@@ -106,19 +128,20 @@ def text_losses(docs: DataFrame, model: DataFrame, groups: int) -> DataFrame:
     part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("part")
     dealt = docs.select("doc_id", "lang", "text", part).repartition("part").sortWithinPartitions("part")
 
+    def distinct(piece: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
+        grams = pc.unique(pa.array(packed_grams(piece["text"])[0]))
+        return grams, pa.array(np.zeros(len(grams), np.int64))
+
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, grams = None, np.zeros(0, np.int64)
-        for batch in batches:
-            for own in batch["part"].unique().to_pylist():
-                for piece in pieces(batch.filter(pc.equal(batch["part"], own)), "text", PIECE):
-                    if part != own and len(grams):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), part)), pa.array(grams)], names=["part", "gram"])
-                        grams = grams[:0]
-                    part = own
-                    new = pc.unique(pa.array(packed_grams(piece["text"])[0])).to_numpy()
-                    grams = np.union1d(grams, new)
-        if len(grams):
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), part)), pa.array(grams)], names=["part", "gram"])
+        parted = (
+            (own, piece)
+            for batch in batches
+            for own in batch["part"].unique().to_pylist()
+            for piece in pieces(batch.filter(pc.equal(batch["part"], own)), "text", PIECE)
+        )
+        for own, of_part in groupby(parted, itemgetter(0)):
+            for found in add_up_grams(distinct(piece) for _, piece in of_part):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), own)), found["gram"]], names=["part", "gram"])
 
     def add_up(texts: pa.Table, known: pa.Table) -> pa.Table:
         grams, log_p = known["gram"].combine_chunks(), known["log_p"].to_numpy()
