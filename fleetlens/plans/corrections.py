@@ -18,7 +18,7 @@ from fleetlens.operators.filters import time_between
 from fleetlens.operators.validation import classify_rows
 from fleetlens.plans.loading import LoadPaths, import_readings
 from fleetlens.plans.rollups import read_stored_rollup, refresh_loaded_hours, store_rollup
-from fleetlens.schemas import ARRIVAL_COLUMNS, READING_COLUMNS
+from fleetlens.schemas import ARRIVAL_COLUMNS, LOADED_COLUMNS
 from fleetlens.sources.inputs import TableSet
 from fleetlens.sources.tables import WRITE_SETTINGS, overwrite_loads, read_loads, read_stored_readings, read_table, table_exists, write_loads
 from fleetlens.workspace import cut_lineage, new_work_dir, session_conf
@@ -35,9 +35,9 @@ def retry_quarantined(devices: DataFrame, paths: LoadPaths, remaining: str) -> t
     spark = devices.sparkSession
     checked = cut_lineage(classify_rows(read_table(spark, paths.quarantine, schemas.ARRIVALS), devices))
     load_id = F.lit(f"retry-{remaining.rstrip('/').rsplit('/', 1)[-1]}").alias("load_id")
-    write_loads(checked.where("valid").select(*READING_COLUMNS, load_id), paths.readings)
+    write_loads(checked.where("valid").select(*LOADED_COLUMNS, load_id), paths.readings)
     with session_conf(spark, WRITE_SETTINGS):
-        checked.where("not valid").select(*ARRIVAL_COLUMNS, "failed_checks").write.mode("overwrite").parquet(remaining)
+        checked.where("not valid").select(*ARRIVAL_COLUMNS, "failed_checks", load_id).write.mode("overwrite").partitionBy("load_id").parquet(remaining)
     problems = F.when(F.col("orphan"), F.array_append("violations", F.lit("unregistered"))).otherwise(F.col("violations"))
     return checked.select(*ARRIVAL_COLUMNS, problems.alias("problems"), F.col("valid").alias("loaded")), replace(paths, quarantine=remaining)
 
@@ -65,11 +65,11 @@ def correct_temperatures(
         rows = rows.withColumn("corrected", F.coalesce(F.col("_faulty") & in_range, F.lit(False)))
         rows = rows.withColumn("temperature", F.when(F.col("corrected"), F.col("temperature") - excess).otherwise(F.col("temperature")))
         with session_conf(spark, WRITE_SETTINGS):
-            rows.select(*READING_COLUMNS, *layout, "corrected").write.mode("overwrite").parquet(staged)
+            rows.select(*LOADED_COLUMNS, *layout, "corrected").write.mode("overwrite").parquet(staged)
     if not table_exists(spark, f"{done}/_SUCCESS"):
         changed = spark.read.parquet(staged)
         corrected = changed.where("corrected")
-        overwrite_loads(changed.select(*READING_COLUMNS, *layout), readings_path, layout)
+        overwrite_loads(changed.select(*LOADED_COLUMNS, *layout), readings_path, layout)
         refresh_loaded_hours(read_stored_readings(spark, readings_path), corrected, rollup_path, work_dir)
         with session_conf(spark, WRITE_SETTINGS):
             corrected.select(time_bucket("time").alias("bucket"), "device_id").distinct().write.mode("overwrite").parquet(done)

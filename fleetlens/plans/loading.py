@@ -26,7 +26,7 @@ from fleetlens.operators.validation import (
     registered_ids,
     rows_per_device,
 )
-from fleetlens.schemas import ARRIVAL_COLUMNS, READING_COLUMNS
+from fleetlens.schemas import ARRIVAL_COLUMNS, LOADED_COLUMNS, LOADED_READINGS, READING_COLUMNS
 from fleetlens.sources.inputs import TableSet
 from fleetlens.sources.tables import (
     WRITE_SETTINGS,
@@ -78,7 +78,7 @@ def ingest_batches(arrivals: DataFrame, devices: DataFrame, paths: LoadPaths) ->
     checked = cut_lineage(classify_rows(pending, devices))
 
     load_id = F.lit(f"run-{run:08d}").alias("load_id")
-    write_loads(checked.where("valid").select(*READING_COLUMNS, load_id), paths.readings)
+    write_loads(checked.where("valid").select(*LOADED_COLUMNS, load_id), paths.readings)
 
     rejected = checked.where(~F.col("valid")).select(*ARRIVAL_COLUMNS, "failed_checks", load_id)
     with session_conf(spark, WRITE_SETTINGS):
@@ -87,7 +87,16 @@ def ingest_batches(arrivals: DataFrame, devices: DataFrame, paths: LoadPaths) ->
     return checked
 
 
-LOAD_LOG = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("run", T.LongType())])
+# A withdrawn batch gets a second entry for the run that loaded it; entries of loads leave ``withdrawn`` empty.
+LOAD_LOG = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("run", T.LongType()), T.StructField("withdrawn", T.BooleanType())]
+)
+
+
+def loaded_batches(spark: SparkSession, log_path: str) -> DataFrame:
+    """``batch_id, run`` of every batch that the table holds: loaded by that run and not withdrawn since."""
+    entries = read_table(spark, log_path, LOAD_LOG).groupBy("batch_id", "run")
+    return entries.agg(F.max(F.coalesce("withdrawn", F.lit(False))).alias("withdrawn")).where("not withdrawn").drop("withdrawn")
 
 
 def _pending(arrivals: DataFrame, paths: LoadPaths) -> tuple[DataFrame, int]:
@@ -98,7 +107,7 @@ def _pending(arrivals: DataFrame, paths: LoadPaths) -> tuple[DataFrame, int]:
 
 def _next_run(spark: SparkSession, log_path: str) -> tuple[DataFrame, int]:
     log = read_table(spark, log_path, LOAD_LOG)
-    return log, (log.agg(F.max("run").alias("run")).first()["run"] or 0) + 1
+    return loaded_batches(spark, log_path), (log.agg(F.max("run").alias("run")).first()["run"] or 0) + 1
 
 
 def _store_accepted(rows: DataFrame, report: DataFrame, table_path: str) -> None:
@@ -106,7 +115,7 @@ def _store_accepted(rows: DataFrame, report: DataFrame, table_path: str) -> None
     paths = LoadPaths(table_path, "", f"{table_path.rstrip('/')}-log")
     log, run = _next_run(rows.sparkSession, paths.load_log)
     new = cut_lineage(report.where("accepted").select("batch_id").join(log, "batch_id", "left_anti"))
-    write_loads(rows.join(new, "batch_id", "left_semi").select(*READING_COLUMNS, F.lit(f"run-{run:08d}").alias("load_id")), table_path)
+    write_loads(rows.join(new, "batch_id", "left_semi").select(*LOADED_COLUMNS, F.lit(f"run-{run:08d}").alias("load_id")), table_path)
     _log_run(new, run, paths)
 
 
@@ -119,7 +128,7 @@ def append_batches(arrivals: DataFrame, paths: LoadPaths) -> None:
     """Store every batch not yet in the load log, unvalidated and as a load of its own."""
     pending, run = _pending(arrivals, paths)
     pending = cut_lineage(pending)
-    write_loads(pending.select(*READING_COLUMNS, F.format_string("batch-%d", "batch_id").alias("load_id")), paths.readings)
+    write_loads(pending.select(*LOADED_COLUMNS, F.format_string("batch-%d", "batch_id").alias("load_id")), paths.readings)
     _log_run(pending, run, paths)
 
 
@@ -132,7 +141,7 @@ def compact_loads(paths: LoadPaths, compacted: str) -> LoadPaths:
     before the compaction are still skipped when they are sent again.
     """
     spark = SparkSession.active()
-    stored = read_readings(spark, paths.readings)
+    stored = read_table(spark, paths.readings, LOADED_READINGS)
     write_loads(stored.withColumn("load_id", F.lit("compacted")), compacted)
     return replace(paths, readings=compacted)
 

@@ -38,7 +38,7 @@ def move_readings(readings_path: str, moves: DataFrame) -> None:
     days = [r["day"] for r in folders.select("day").distinct().collect()]
     changed = _moved(stored.where(F.col("day").isin(days)).join(folders, layout, "left_semi"), moves)
     if days:
-        overwrite_loads(cut_lineage(changed.select(*schemas.READING_COLUMNS, *layout)), readings_path, layout)
+        overwrite_loads(cut_lineage(changed.select(*schemas.LOADED_COLUMNS, *layout)), readings_path, layout)
 
 
 def move_rollup(rollup_path: str, moves: DataFrame, work_dir: str) -> None:

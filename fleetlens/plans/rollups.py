@@ -175,14 +175,17 @@ def refresh_touched_hours(
 def refresh_loaded_hours(readings: DataFrame, new_rows: DataFrame, rollup_path: str, work_dir: str) -> None:
     """Recompute every (hour, device) that ``new_rows`` touch, however old, from ``readings``.
 
-    ``readings`` is the stored table with its ``day`` column and already contains
-    ``new_rows``; only the touched days are read and rewritten.
+    ``readings`` is the stored table with its ``day`` column as it is after ``new_rows`` were
+    added or removed; only the touched days are read and rewritten. An hour without readings
+    loses its row.
     """
-    keys = cut_lineage(new_rows.select(time_bucket("time").alias("bucket"), "device_id").distinct())
+    keys = cut_lineage(new_rows.where("time is not null").select(time_bucket("time").alias("bucket"), "device_id").distinct())
     days = [r["day"] for r in keys.select(utc_day("bucket").alias("day")).distinct().collect()]
     raw = readings.where(F.col("day").isin(days)).withColumn("bucket", time_bucket("time"))
     fresh = hourly_rollup(raw.join(keys, ["bucket", "device_id"], "left_semi").drop("bucket"))
-    upsert_rows(fresh, rollup_path, work_dir)
+    stored = read_table(readings.sparkSession, rollup_path, schemas.STORED_ROLLUP).where(F.col("day").isin(days))
+    kept = stored.join(keys, ["bucket", "device_id"], "left_anti").select(*ROLLUP_COLUMNS)
+    _replace_days(kept.unionByName(fresh), rollup_path, days, work_dir)
 
 
 def _merged_measure(c: str, weighted: Column) -> Column:

@@ -33,6 +33,11 @@ READINGS = T.StructType(
 
 READING_COLUMNS = [f.name for f in READINGS.fields]
 
+# Loads keep with each reading the batch that brought it, so that a batch can be withdrawn; NULL for other readings.
+LOADED_READINGS = T.StructType(READINGS.fields + [T.StructField("batch_id", T.LongType())])
+
+LOADED_COLUMNS = [f.name for f in LOADED_READINGS.fields]
+
 # Columns a reading must carry; error_code may be NULL (NULL and 0 both mean "no error").
 REQUIRED_READING_COLUMNS = ["time", "device_id", "cpu_usage", "memory_usage", "temperature", "status"]
 

@@ -184,9 +184,11 @@ def write_loads(readings_with_load: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite replaces only the (day, load) folders present in the
     data, so re-running the same loads is idempotent and other loads stay as they are.
+    A ``batch_id`` column, if there is one, is stored with the readings.
     """
     spark = readings_with_load.sparkSession
-    out = with_day(readings_with_load.select(*schemas.READING_COLUMNS, "load_id"))
+    columns = [c for c in schemas.LOADED_COLUMNS if c != "batch_id" or c in readings_with_load.columns]
+    out = with_day(readings_with_load.select(*columns, "load_id"))
     with session_conf(spark, WRITE_SETTINGS):
         (
             out.repartitionByRange("day", "load_id", "time")
@@ -197,9 +199,9 @@ def write_loads(readings_with_load: DataFrame, path: str) -> None:
 
 
 def read_loads(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
-    """The stored readings with all their folder columns, and the names of these: ``day`` and, if loads have folders, ``load_id``."""
+    """The stored readings with ``batch_id`` and all their folder columns, and the names of these: ``day`` and, if loads have folders, ``load_id``."""
     layout = [c for c in ("day", "load_id") if c in spark.read.parquet(path).columns]
-    schema = T.StructType([*schemas.READINGS.fields, *(T.StructField(c, T.DateType() if c == "day" else T.StringType()) for c in layout)])
+    schema = T.StructType([*schemas.LOADED_READINGS.fields, *(T.StructField(c, T.DateType() if c == "day" else T.StringType()) for c in layout)])
     return spark.read.schema(schema).parquet(path), layout
 
 
@@ -218,6 +220,11 @@ def empty_days(spark: SparkSession, path: str, days: list[date]) -> None:
         found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
         loads = [f.getPath().toString() for f in found if f.isDirectory() and f.getPath().getName().startswith("load_id=")]
         folders += loads or [folder.toString()]
+    empty_folders(spark, folders)
+
+
+def empty_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Replace the files of each of these folders of readings by an empty one."""
     nothing = spark.createDataFrame([], schemas.READINGS).coalesce(1)
     with session_conf(spark, WRITE_SETTINGS), ThreadPoolExecutor(8) as pool:
         list(pool.map(lambda folder: nothing.write.mode("overwrite").parquet(folder), folders))

@@ -13,6 +13,7 @@ from fleetlens.plans import registry as G
 from fleetlens.plans import reseeding, retention
 from fleetlens.plans import rollups as R
 from fleetlens.plans import series as S
+from fleetlens.plans import withdrawal
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -51,6 +52,7 @@ CASES = [
     (reseeding.merge_reseeded_devices_from_tables, reseeding.MERGE_RESEEDED_DEVICES_SQL),
     (retention.expire_old_readings_from_tables, retention.EXPIRE_OLD_READINGS_SQL),
     (L.compact_reading_loads_from_tables, L.COMPACT_READING_LOADS_SQL),
+    (withdrawal.undo_reading_batches_from_tables, withdrawal.UNDO_READING_BATCHES_SQL),
 ]
 
 
