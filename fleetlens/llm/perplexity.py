@@ -21,28 +21,32 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import pieces, text_buffer
+from fleetlens.llm.batches import text_buffer
 from fleetlens.workspace import cut_lineage
 
 ORDER = 6
 GROUP_BYTES = 96 << 20  # a larger group shares more of its n-grams, so fewer move per text
-PIECE = 2 << 20  # packing takes about 40 bytes of memory for each
+PIECE = 1 << 20  # bytes packed at a time, also of one long text; each takes about 40 bytes of memory
 HELD_GRAMS = 4 << 20  # different n-grams a task adds up before it passes them on
 PRIOR_BYTES = 300  # a short text's perplexity leans towards its language's mean by so many bytes
 BROADCAST_ROWS = 1 << 22  # of ids: about 100 MB
 
 
-def packed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte, and each text's offsets; zero bytes stand before a text."""
+def packed_grams(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The n-gram that ends at each byte of the texts, piece by piece; zero bytes stand before a text."""
     data, offsets = text_buffer(texts)
-    texts_before = np.repeat(np.arange(1, len(offsets)), np.diff(offsets))
-    padded = np.zeros(len(data) + (ORDER - 1) * len(offsets), dtype=np.int64)
-    at = np.arange(len(data)) + (ORDER - 1) * texts_before
-    padded[at] = data
-    gram = padded[at]
-    for back in range(1, ORDER):
-        gram |= padded[at - back] << (8 * back)
-    return gram, offsets
+    for start in range(0, len(data), PIECE):
+        own = data[max(start - ORDER + 1, 0) : start + PIECE]
+        size = min(PIECE, len(data) - start)
+        padded = np.zeros(size + ORDER - 1, dtype=np.int64)
+        padded[len(padded) - len(own) :] = own
+        gram = padded[ORDER - 1 :].copy()
+        for back in range(1, ORDER):
+            gram |= padded[ORDER - 1 - back : len(padded) - back] << (8 * back)
+        for into in range(ORDER - 1):  # bytes of the text before are no context
+            at = offsets + into - start
+            gram[at[(at >= 0) & (at < size)]] &= (1 << 8 * (into + 1)) - 1
+        yield gram
 
 
 def add_up_grams(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.RecordBatch]:
@@ -67,10 +71,9 @@ def count_grams(docs: DataFrame) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
         for batch in batches:
-            for piece in pieces(batch, "text", PIECE):
-                for trusted in (True, False):
-                    part = piece.filter(piece["trusted"] if trusted else pc.invert(piece["trusted"]))
-                    found = pc.value_counts(pa.array(packed_grams(part["text"])[0]))
+            for trusted in (True, False):
+                for grams in packed_grams(batch.filter(pc.equal(batch["trusted"], trusted))["text"]):
+                    found = pc.value_counts(pa.array(grams))
                     yield found.field("values"), found.field("counts") if trusted else pa.array(np.zeros(len(found), np.int64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,37 +131,43 @@ def text_losses(docs: DataFrame, model: DataFrame, groups: int) -> DataFrame:
     part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("part")
     dealt = docs.select("doc_id", "lang", "text", part).repartition("part").sortWithinPartitions("part")
 
-    def distinct(piece: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
-        grams = pc.unique(pa.array(packed_grams(piece["text"])[0]))
-        return grams, pa.array(np.zeros(len(grams), np.int64))
+    def distinct(grams: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        found = pc.unique(pa.array(grams))
+        return found, pa.array(np.zeros(len(found), np.int64))
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parted = (
-            (own, piece)
+            (own, grams)
             for batch in batches
             for own in batch["part"].unique().to_pylist()
-            for piece in pieces(batch.filter(pc.equal(batch["part"], own)), "text", PIECE)
+            for grams in packed_grams(batch.filter(pc.equal(batch["part"], own))["text"])
         )
         for own, of_part in groupby(parted, itemgetter(0)):
-            for found in add_up_grams(distinct(piece) for _, piece in of_part):
+            for found in add_up_grams(distinct(grams) for _, grams in of_part):
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), own)), found["gram"]], names=["part", "gram"])
 
     def add_up(texts: pa.Table, known: pa.Table) -> pa.Table:
-        grams, log_p = known["gram"].combine_chunks(), known["log_p"].to_numpy()
-        rows, sizes, losses = [], [], []
+        grams, log_p = known["gram"].to_numpy(), known["log_p"].to_numpy()
+        order = np.argsort(grams)
+        grams, log_p = grams[order], log_p[order]
+        sizes, losses = [np.zeros(0, np.int64)], [np.zeros(0)]
         for batch in texts.to_batches():
-            for piece in pieces(batch, "text", PIECE):
-                found, offsets = packed_grams(piece["text"])
-                at = pc.index_in(pa.array(found), grams)
-                if at.null_count:
+            offsets = text_buffer(batch["text"])[1]
+            sums, start, before = np.zeros(len(offsets)), 0, 0.0  # of log-probabilities up to each offset
+            for found in packed_grams(batch["text"]):
+                coded = pa.array(found).dictionary_encode()
+                different = coded.dictionary.to_numpy()
+                at = np.searchsorted(grams, different)
+                if not len(grams) or (grams[np.minimum(at, len(grams) - 1)] != different).any():
                     raise ValueError("the model lacks n-grams of its own corpus: the documents changed between two reads")
-                loss = np.concatenate([[0.0], np.cumsum(log_p[at.to_numpy()])]) if len(found) else np.zeros(1)
-                rows.append(piece.select(["doc_id", "lang"]))
-                sizes.append(np.diff(offsets))
-                losses.append(loss[offsets[:-1]] - loss[offsets[1:]])
-        out = pa.Table.from_batches(rows, texts.select(["doc_id", "lang"]).schema)
-        out = out.append_column("n_bytes", pa.array(np.concatenate([np.zeros(0, np.int64), *sizes])))
-        return out.append_column("loss", pa.array(np.concatenate([np.zeros(0), *losses])))
+                upto = before + np.cumsum(log_p[at][coded.indices.to_numpy()])
+                ends = (offsets > start) & (offsets <= start + len(found))
+                sums[ends] = upto[offsets[ends] - start - 1]
+                start, before = start + len(found), upto[-1]
+            sizes.append(np.diff(offsets))
+            losses.append(sums[:-1] - sums[1:])
+        out = texts.select(["doc_id", "lang"]).append_column("n_bytes", pa.array(np.concatenate(sizes)))
+        return out.append_column("loss", pa.array(np.concatenate(losses)))
 
     wanted = dealt.mapInArrow(needed, "part long, gram long").join(model, "gram")
     return dealt.groupBy("part").cogroup(wanted.groupBy("part")).applyInArrow(add_up, "doc_id long, lang string, n_bytes long, loss double")

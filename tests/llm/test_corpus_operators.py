@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetlens.llm import chat, fingerprints, language, mixing, near_duplicates, perplexity, sharding, similar_vectors, subwords, toxicity
@@ -161,6 +162,15 @@ def test_probabilities_of_the_next_byte_add_up(spark):
     assert share.max() <= 1 + 1e-9 and (model["log_p"] < 0).all()
 
 
+@pytest.mark.parametrize("piece", [1, 3, 7, 1 << 20])
+def test_packed_bytes_are_the_same_in_pieces_of_any_size(monkeypatch, piece):
+    monkeypatch.setattr(perplexity, "PIECE", piece)
+    texts = ["", "a", None, "é🎈xyz", "", "bc", "one text longer than a piece " * 3, ""]
+    padded = [b"\0" * (perplexity.ORDER - 1) + (t or "").encode() for t in texts]
+    want = [int.from_bytes(t[i - perplexity.ORDER + 1 : i + 1], "big") for t in padded for i in range(perplexity.ORDER - 1, len(t))]
+    assert [int(g) for grams in perplexity.packed_grams(pa.array(texts)) for g in grams] == want
+
+
 def plain_kneser_ney(texts):
     """Probability of each n-gram of ``texts`` after its context, interpolated order by order with plain dictionaries."""
     order = perplexity.ORDER
