@@ -224,3 +224,18 @@ def test_loads_that_give_one_id_to_two_devices_are_rejected(spark):
         assert {r.batch_id: (r.accepted, r.clashing_devices) for r in report.collect()} == {1: (False, 2), 2: (True, 0), 3: (False, 1), 4: (False, 1)}
         assert [r.device_id for r in tables.read_devices(spark, f"{work}/devices").collect()] == [8]
         assert [r.device_id for r in tables.read_readings(spark, f"{work}/readings").collect()] == [8]
+
+
+def test_several_tasks_share_the_files_of_many_small_loads(spark):
+    at = datetime(2026, 3, 1, tzinfo=UTC)
+    readings = spark.range(120).select(
+        F.col("id").alias("batch_id"), F.lit(at).alias("received_at"), F.lit(at).alias("time"), F.col("id").alias("device_id"),
+        *(F.lit(1.0).alias(c) for c in ("cpu_usage", "memory_usage", "temperature")), F.lit(0).alias("error_code"), F.lit("OK").alias("status"),
+    )
+    paths = loading.LoadPaths.under(new_work_dir(spark, "test-small-loads"))
+    loading.append_batches(readings, paths)
+    files = tables.read_stored_readings(spark, paths.readings).inputFiles()
+    assert len(files) == 120
+    assert len({f.rsplit("/part-", 1)[1][:5] for f in files}) > 1
+    merged = tables.read_stored_readings(spark, loading.compact_loads(paths, f"{paths.readings}-merged").readings)
+    assert len(merged.inputFiles()) == 1 and merged.count() == 120
