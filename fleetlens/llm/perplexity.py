@@ -3,9 +3,9 @@
 The model is an interpolated modified Kneser-Ney model over UTF-8 bytes, so it needs no
 vocabulary and covers every language. N-grams are packed into integers and counted per
 batch before Spark adds them up; lower orders, discounts and back-off weights follow
-from that one count table. Texts are then dealt into groups. Each group looks up only the
-n-grams it holds, in one join with the model sharded by n-gram, and adds up its texts'
-log-probabilities. A text is kept while its perplexity is below a high quantile of the
+from that one count table. Texts are then dealt into groups, in compressed blocks that are opened
+one at a time. Each group looks up only the n-grams it holds, in one join with the model sharded
+by n-gram, and adds up its texts' log-probabilities. A text is kept while its perplexity is below a high quantile of the
 trusted texts in its language.
 """
 
@@ -21,15 +21,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import text_buffer
-from fleetlens.workspace import cut_lineage
+from fleetlens.llm.batches import pieces, text_buffer
+from fleetlens.workspace import cut_lineage, session_conf
 
 ORDER = 6
-GROUP_BYTES = 96 << 20  # a larger group shares more of its n-grams, so fewer move per text
+GROUP_BYTES = 144 << 20  # a larger group shares more of its n-grams, so fewer move per text
+BLOCK = 4 << 20  # bytes of text compressed together
+HELD_BYTES = 64 << 20  # of texts that a task deals into blocks at a time
 PIECE = 1 << 20  # bytes packed at a time, also of one long text; each takes about 40 bytes of memory
 HELD_GRAMS = 4 << 20  # different n-grams a task adds up before it passes them on
 PRIOR_BYTES = 300  # a short text's perplexity leans towards its language's mean by so many bytes
 BROADCAST_ROWS = 1 << 22  # of ids: about 100 MB
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}  # Spark and Python both hold a batch, and copies of it
 
 
 def packed_grams(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -50,20 +53,26 @@ def packed_grams(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def add_up_grams(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.RecordBatch]:
-    """``gram, n`` with the sums of many small counts, so that a task passes on each n-gram about once."""
+    """``gram, n`` with the sums of many small counts, so that a task passes on each n-gram about once.
+
+    They come in ascending order, in which neighbours share bytes and compress better.
+    """
     held, merged, size = [], 0, 0
+
+    def summed() -> pa.Table:
+        return pa.concat_tables(held).group_by("gram", use_threads=False).aggregate([("n", "sum")]).select(["gram", "n_sum"]).rename_columns(["gram", "n"])
+
     for grams, n in parts:
         held.append(pa.table({"gram": grams, "n": n}))
         size += len(grams)
         if size > 2 * merged + HELD_GRAMS // 4:
-            held = [pa.concat_tables(held).group_by("gram", use_threads=False).aggregate([("n", "sum")]).select(["gram", "n_sum"]).rename_columns(["gram", "n"])]
+            held = [summed()]
             merged = size = held[0].num_rows
             if merged > HELD_GRAMS:
-                yield from held.pop().to_batches()
+                yield from held.pop().sort_by("gram").to_batches()
                 merged = size = 0
     if held:
-        sums = pa.concat_tables(held).group_by("gram", use_threads=False).aggregate([("n", "sum")])
-        yield from sums.select(["gram", "n_sum"]).rename_columns(["gram", "n"]).to_batches()
+        yield from summed().sort_by("gram").to_batches()
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
@@ -123,13 +132,49 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     return model.select("gram", F.log("p").alias("log_p"))
 
 
+def packed_texts(docs: DataFrame, groups: int) -> DataFrame:
+    """``part, texts``: the rows of ``docs`` dealt into groups by a hash, in compressed blocks of whole rows.
+
+    Blocks take less room in a shuffle than single texts, and a task that holds a group opens one at a time.
+    """
+
+    def blocks(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=3)
+        texts = pa.Table.from_batches(held)
+        for own in texts["part"].unique().to_pylist():
+            of_part = texts.filter(pc.equal(texts["part"], own)).select(["doc_id", "lang", "text"]).combine_chunks()
+            for rows in (piece for batch in of_part.to_batches() for piece in pieces(batch, "text", BLOCK)):
+                block = pa.BufferOutputStream()
+                with pa.ipc.new_stream(block, rows.schema, options=pa.ipc.IpcWriteOptions(compression=codec)) as out:
+                    out.write_batch(rows)
+                yield pa.RecordBatch.from_arrays([pa.array([own], pa.int64()), pa.array([block.getvalue().to_pybytes()])], names=["part", "texts"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size > HELD_BYTES:
+                yield from blocks(held)
+                held, size = [], 0
+        if held:
+            yield from blocks(held)
+
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("part")
+    return docs.select("doc_id", "lang", "text", part).mapInArrow(pack, "part long, texts binary")
+
+
+def unpacked(block: pa.BinaryScalar) -> pa.RecordBatch:
+    """The rows of one block of :func:`packed_texts`."""
+    return pa.ipc.open_stream(block.as_buffer()).read_next_batch()
+
+
 def text_losses(docs: DataFrame, model: DataFrame, groups: int) -> DataFrame:
     """``doc_id, lang, n_bytes, loss`` (minus the summed log-probabilities) of each row of ``docs``.
 
     Each shuffle partition holds many groups, one after the other, so their number may grow with the data.
     """
-    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("part")
-    dealt = docs.select("doc_id", "lang", "text", part).repartition("part").sortWithinPartitions("part")
+    dealt = packed_texts(docs, groups).repartition("part").sortWithinPartitions("part")
 
     def distinct(grams: np.ndarray) -> tuple[pa.Array, pa.Array]:
         found = pc.unique(pa.array(grams))
@@ -139,19 +184,20 @@ def text_losses(docs: DataFrame, model: DataFrame, groups: int) -> DataFrame:
         parted = (
             (own, grams)
             for batch in batches
-            for own in batch["part"].unique().to_pylist()
-            for grams in packed_grams(batch.filter(pc.equal(batch["part"], own))["text"])
+            for own, block in zip(batch["part"].to_pylist(), batch["texts"])
+            for grams in packed_grams(unpacked(block)["text"])
         )
         for own, of_part in groupby(parted, itemgetter(0)):
             for found in add_up_grams(distinct(grams) for _, grams in of_part):
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), own)), found["gram"]], names=["part", "gram"])
 
-    def add_up(texts: pa.Table, known: pa.Table) -> pa.Table:
+    def add_up(blocks: pa.Table, known: pa.Table) -> pa.Table:
         grams, log_p = known["gram"].to_numpy(), known["log_p"].to_numpy()
         order = np.argsort(grams)
         grams, log_p = grams[order], log_p[order]
-        sizes, losses = [np.zeros(0, np.int64)], [np.zeros(0)]
-        for batch in texts.to_batches():
+        out = []
+        for block in blocks["texts"]:
+            batch = unpacked(block)
             offsets = text_buffer(batch["text"])[1]
             sums, start, before = np.zeros(len(offsets)), 0, 0.0  # of log-probabilities up to each offset
             for found in packed_grams(batch["text"]):
@@ -164,10 +210,9 @@ def text_losses(docs: DataFrame, model: DataFrame, groups: int) -> DataFrame:
                 ends = (offsets > start) & (offsets <= start + len(found))
                 sums[ends] = upto[offsets[ends] - start - 1]
                 start, before = start + len(found), upto[-1]
-            sizes.append(np.diff(offsets))
-            losses.append(sums[:-1] - sums[1:])
-        out = texts.select(["doc_id", "lang"]).append_column("n_bytes", pa.array(np.concatenate(sizes)))
-        return out.append_column("loss", pa.array(np.concatenate(losses)))
+            measures = [pa.array(np.diff(offsets)), pa.array(sums[:-1] - sums[1:])]
+            out.append(pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], *measures], names=["doc_id", "lang", "n_bytes", "loss"]))
+        return pa.Table.from_batches(out)
 
     wanted = dealt.mapInArrow(needed, "part long, gram long").join(model, "gram")
     return dealt.groupBy("part").cogroup(wanted.groupBy("part")).applyInArrow(add_up, "doc_id long, lang string, n_bytes long, loss double")
@@ -191,9 +236,13 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, m
     ids = F.broadcast(trusted) if trusted.count() <= BROADCAST_ROWS else trusted
     measures = F.pmod(F.xxhash64(F.lit(11), "doc_id"), F.lit(5)) == 0
     marked = docs.select("doc_id", "text").join(ids, "doc_id", "left").withColumn("trusted", F.coalesce(F.col("trusted") & ~measures, F.lit(False)))
-    model = kneser_ney(cut_lineage(count_grams(marked)))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    losses = cut_lineage(text_losses(docs, model, -(-size // GROUP_BYTES) or 1))
+    groups = -(-size // GROUP_BYTES) or 1
+    # Small partitions share a task, as each task passes on most of the frequent n-grams once.
+    tasks = max(groups, 2 * docs.sparkSession.sparkContext.defaultParallelism)
+    with session_conf(docs.sparkSession, SMALL_BATCHES):
+        model = kneser_ney(cut_lineage(count_grams(marked.coalesce(tasks))))
+        losses = cut_lineage(text_losses(docs, model, groups))
 
     rows = losses.join(trusted, "doc_id", "left")
     good = F.col("trusted") & measures & (F.col("n_bytes") > 0)

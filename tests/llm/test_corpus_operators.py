@@ -211,6 +211,19 @@ def test_repeated_and_null_ids_keep_their_own_verdicts(spark):
     assert sorted(r.n_bytes for r in got if r.doc_id is None) == [0, len(texts[2])]
 
 
+def test_grouped_texts_move_compressed_and_whole(spark):
+    # Words made up for the test; some rows repeat, are empty or have no id, language or text.
+    words = ["river", "stone", "lamp", "über", "green", "seven", "窓", "walk"]
+    rows = [(i % 900 or None, " ".join(words[(i * k + k * k) % 8] for k in range(1, 60)), "en" if i % 3 else None) for i in range(1000)]
+    rows += [(2000, "", "en"), (2001, None, "en"), (2001, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    packed = perplexity.packed_texts(docs, 3).collect()
+    assert {r.part for r in packed} == {0, 1, 2}
+    got = [tuple(row.values()) for r in packed for row in perplexity.unpacked(pa.scalar(bytes(r.texts), pa.binary())).to_pylist()]
+    assert sorted(got, key=repr) == sorted(((i, lang, text) for i, text, lang in rows), key=repr)
+    assert 3 * sum(len(r.texts) for r in packed) < sum(len((text or "").encode()) for _, text, _ in rows)
+
+
 def test_pieces_equal_the_librarys_and_decode_exactly(spark):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
